@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shoplens.plans import build, jobs
+from shoplens.streaming import incremental
 
 #: Job name -> function of (spark, folder of raw tables).
 JOBS = {
@@ -72,4 +73,7 @@ JOBS = {
     "refresh_recent_pnl": build.refresh_recent_pnl,
     "write_sessions_partitioned": build.write_sessions_partitioned,
     "quarantine_order_items": build.quarantine_order_items,
+    "stream_sessionize": incremental.run_stream_sessionize,
+    "stream_daily_pnl": incremental.run_stream_daily_pnl,
+    "stream_session_metrics": incremental.run_stream_session_metrics,
 }

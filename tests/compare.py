@@ -71,3 +71,15 @@ def assert_same_rows(df: DataFrame, source_dir: str, sql: str, check_names: bool
             f"{sum(only_spark.values())} rows only in Spark, {sum(only_duck.values())} only in DuckDB "
             f"(of {len(s_rows)} / {len(d_rows)})\n columns {s_cols}\n spark:  {sample_s}\n duckdb: {sample_d}")
     return len(s_rows)
+
+
+def rows_equal(left: DataFrame, right: DataFrame) -> bool:
+    """True when two Spark frames hold the same multiset of rows; on a
+    difference, raise with a sample of the differing rows."""
+    a = Counter(tuple(_norm(v) for v in r) for r in left.collect())
+    b = Counter(tuple(_norm(v) for v in r) for r in right.collect())
+    if a != b:
+        raise AssertionError(
+            f"{sum((a - b).values())} rows only left, {sum((b - a).values())} only right; "
+            f"left: {list((a - b).elements())[:2]} right: {list((b - a).elements())[:2]}")
+    return True
