@@ -107,7 +107,7 @@ _CANT_LOSE = ("Cant Lose Them", (1, 2), (4, 5), (4, 5))
 _HIBERNATING = ("Hibernating High Value", (1, 2), (1, 2), (3, 5))
 _FALLBACK_SEGMENT = "Lost"
 
-#: Rule order of the shipped segmentation, where 'Cant Lose Them' comes after
+#: Rule order of the established segmentation, where 'Cant Lose Them' comes after
 #: 'At Risk' (which covers it, so it never occurs).
 SHIPPED_SEGMENT_RULES = [_CHAMPIONS, _LOYAL, _NEW, _POTENTIAL, _AT_RISK, _CANT_LOSE, _HIBERNATING]
 #: Rule order of the corrected segmentation.
@@ -135,8 +135,8 @@ def rfm_scores(profiles: DataFrame, tiles: int = 5) -> DataFrame:
     """Recency, frequency and monetary quintiles of customers with an order.
 
     Ranks are global and exact: recency ascending, frequency and monetary
-    descending (NULL monetary last), ties by ``user_id``.  As shipped, the
-    best customers get tile 1.  The customer set is checkpointed because the
+    descending (NULL monetary last), ties by ``user_id``.  In this
+    established scoring the best customers get tile 1.  The customer set is checkpointed because the
     three rankings each read it twice.
     """
     base = profiles.filter(F.col("total_orders") > 0).select(
@@ -156,7 +156,7 @@ def rfm_scores(profiles: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def rfm_segments(profiles: DataFrame) -> DataFrame:
-    """RFM quintiles and named segments exactly as the shop's model scores them.
+    """RFM quintiles and named segments in the established scoring.
 
     Note that this scoring is inverted: tile 1 holds the most recent, most
     frequent and highest-spending customers, while the segment rules read 5
@@ -170,7 +170,7 @@ def rfm_segments(profiles: DataFrame) -> DataFrame:
 
 
 def rfm_segments_best_high(profiles: DataFrame) -> DataFrame:
-    """Corrected RFM: each score becomes 6 minus the shipped score, so 5 is
+    """Corrected RFM: each score becomes 6 minus the established score, so 5 is
     best, and 'Cant Lose Them' is tested before 'At Risk'."""
     scored = rfm_scores(profiles).withColumns({
         "r_score": (6 - F.col("r_score")).cast("int"),

@@ -75,7 +75,7 @@ def inventory_forecast(products: DataFrame, inventory: DataFrame, items: DataFra
     midnight of ``as_of`` minus 30 days (no upper bound), days of stock left,
     stock status and reorder quantity.
 
-    Velocity is rounded to cents before use, as the shop's model does.  A
+    Velocity is rounded to two decimals before it is used.  A
     selling product without inventory rows is 'Overstocked' with NULL cover
     and reorder quantity.
     """

@@ -143,7 +143,8 @@ def daily_platform_spend(spend: DataFrame, platforms=AD_PLATFORMS) -> DataFrame:
 
 def attribution_comparison(shipped: DataFrame, last_touch: DataFrame,
                            multi_touch: DataFrame) -> DataFrame:
-    """Revenue credited per channel under the three attribution rules."""
+    """Revenue credited per channel under the default, last-touch and
+    equal-split attribution rules."""
     def per_channel(df: DataFrame, name: str, with_rows: bool = False) -> DataFrame:
         aggs = [sum_micros("session_revenue").alias(name)]
         if with_rows:
