@@ -1,10 +1,13 @@
 """Approximate distinct counts and quantiles for dashboards at scale.
 
-Exact distinct counts need every distinct value of a group in one place;
-HyperLogLog++ sketches (``approx_count_distinct``) merge map-side in a few
-kilobytes per group instead.  Quantiles use Spark's Greenwald-Khanna based
-``percentile_approx``, which returns actual values of the column with a rank
-error of at most ``1 / accuracy`` of the group size.
+Exact distinct counts shuffle every distinct (group, value) pair; HLL
+sketches (Apache DataSketches, ``hll_sketch_agg``) merge map-side in a few
+kilobytes per group instead.  The sketch keeps an exact list of hashes while
+a group has few values, so small groups are counted exactly, and switches to
+HLL registers (relative standard error 1.04 / sqrt(2^lgK)) for large ones.
+Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``, which
+returns actual values of the column with a rank error of at most
+``1 / accuracy`` of the group size.
 """
 
 from __future__ import annotations
@@ -14,14 +17,20 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timeutil import utc_date
 
-#: Relative standard deviation of the distinct-count sketches (1%).
-DISTINCT_RSD = 0.01
+#: log2 of the HLL sketch's register count: 2^14 registers give a relative
+#: standard error of about 0.8% and take 8 KB per group.
+SKETCH_LG_K = 14
 
 #: percentile_approx accuracy; the rank error is at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def daily_unique_visitors_approx(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Approximate count of distinct non-NULL values, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def daily_unique_visitors_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per UTC day: exact event count, approximate distinct signed-in users
     and exact anonymous events."""
     return (
@@ -29,7 +38,7 @@ def daily_unique_visitors_approx(events: DataFrame, rsd: float = DISTINCT_RSD) -
         .groupBy(utc_date("created_at").alias("date"))
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+            approx_distinct("user_id", lg_k).alias("approx_users"),
             F.count_if(F.col("user_id").isNull()).alias("anonymous_events"),
         )
     )
@@ -52,7 +61,7 @@ def session_duration_quantiles_approx(metrics: DataFrame,
     )
 
 
-def campaign_reach_approx(attribution: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def campaign_reach_approx(attribution: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per (campaign, platform): matched attribution rows (exact) and the
     approximate distinct users and sessions reached."""
     return (
@@ -60,13 +69,14 @@ def campaign_reach_approx(attribution: DataFrame, rsd: float = DISTINCT_RSD) ->
         .groupBy("campaign_id", "platform")
         .agg(
             F.count(F.lit(1)).alias("matched_rows"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
-            F.approx_count_distinct("session_id", rsd).cast("double").alias("approx_sessions"),
+            approx_distinct("user_id", lg_k).alias("approx_users"),
+            approx_distinct("session_id", lg_k).alias("approx_sessions"),
         )
     )
 
 
 __all__ = [
+    "approx_distinct",
     "campaign_reach_approx",
     "daily_unique_visitors_approx",
     "session_duration_quantiles_approx",
