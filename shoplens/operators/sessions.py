@@ -3,12 +3,22 @@
 Sessionization is a per-user ordered scan, which a plain
 ``Window.partitionBy("user_id")`` would run in one task per user.  A crawler
 account or the anonymous (NULL user) traffic can hold a large share of all
-events, so that task would not finish at scale.  ``sessionize`` therefore
-orders events inside (user, time bucket) partitions, summarises each bucket
-in one small row (first and last time, sessions opened inside it), resolves
-the bucket boundaries with a window over those summaries (at most one row per
-user and bucket, bounded by the calendar), and joins the corrections back.
-The result is identical to the single-window definition.
+events, so that task would not finish at scale.  ``sessionize`` instead cuts
+each user's timeline into buckets no wider than the session gap, so a
+session can never break inside a bucket:
+
+* a map-side aggregate summarises each (user, bucket) in one row (first and
+  last time, row count);
+* a window over those summaries, per user in bucket order, decides whether
+  each bucket's first event opens a session and how many sessions the
+  user's earlier buckets opened (at most one row per user and bucket, so
+  even the heaviest user's window is small);
+* the events, ordered only inside their (user, bucket) partition, are
+  joined to their bucket's summary on the same partitioning.
+
+Events without a time sort first and each opens a session; they are spread
+over buckets by id range so that they are never gathered into one task
+either.  The result is identical to the single-window definition.
 """
 
 from __future__ import annotations
@@ -26,10 +36,12 @@ from shoplens.functions.timeutil import elapsed_micros, utc_date, whole_minutes
 #: A gap opens a new session when its whole minutes exceed this many.
 SESSION_GAP_MINUTES = 30
 
-#: Width of the time buckets that bound each ordered window partition.
-DEFAULT_BUCKET_SECONDS = 3600
+#: Events without a time are bucketed by id, this many ids per bucket.
+UNTIMED_IDS_PER_BUCKET = 1 << 16
 
 _MIN_LONG = -(2 ** 63)
+# Buckets of untimed events sit far below every time bucket, in id order.
+_UNTIMED_BASE = -(2 ** 62)
 
 SESSIONIZED_COLUMNS = [
     "session_id", "user_id", "user_session_number", "event_id", "event_time",
@@ -45,7 +57,7 @@ def _opens(prev_time: F.Column, time: F.Column, gap_micros: int) -> F.Column:
 
 
 def sessionize(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int | None = None) -> DataFrame:
     """Label every staged web event with its inactivity session.
 
     Per user (all anonymous events together form one user) in
@@ -55,9 +67,14 @@ def sessionize(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
     ``user_session_number`` counts openings from 1; ``session_id`` is
     ``<user_id>-<number>`` and NULL for anonymous events.  The site's own
     session id and sequence number are ignored.
+
+    ``bucket_seconds`` (default: the gap) must not exceed the gap plus one
+    minute, so that no session break falls inside a bucket.
     """
     gap_micros = (gap_minutes + 1) * 60_000_000
-    bucket_micros = bucket_seconds * 1_000_000
+    bucket_micros = (bucket_seconds or gap_minutes * 60) * 1_000_000
+    if bucket_micros > gap_micros:
+        raise ValueError("bucket_seconds must not exceed the session gap plus one minute")
     ev = events.select(
         F.col("user_id"),
         F.col("id").alias("event_id"),
@@ -68,50 +85,46 @@ def sessionize(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
         # equi-join on the same hash partitioning as the ordered window.
         "_ukey": F.coalesce(F.col("user_id"), F.lit(_MIN_LONG)),
         "_anon": F.col("user_id").isNull(),
-        "_bucket": F.coalesce(
-            F.floor(F.unix_micros("event_time") / float(bucket_micros)).cast("long"),
-            F.lit(_MIN_LONG)),
+        "_bucket": F.when(
+            F.col("event_time").isNull(),
+            F.lit(_UNTIMED_BASE) + F.floor(F.col("event_id") / float(UNTIMED_IDS_PER_BUCKET)).cast("long"),
+        ).otherwise(F.floor(F.unix_micros("event_time") / float(bucket_micros)).cast("long")),
     })
     keys = ["_ukey", "_anon", "_bucket"]
-    in_bucket = Window.partitionBy(*keys).orderBy("event_time", "event_id")
-    ev = ev.withColumns({
-        "_pos": F.row_number().over(in_bucket),
-        "_opens": _opens(F.lag("event_time").over(in_bucket), F.col("event_time"), gap_micros),
-    }).withColumn(
-        # Openings inside the bucket after its first event; the first event's
-        # flag depends on the previous bucket and is resolved below.
-        "_inner_opens", F.when(F.col("_pos") == 1, 0).otherwise(F.col("_opens")),
-    ).withColumn(
-        "_inner_running",
-        F.sum("_inner_opens").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
-    )
 
     summary = ev.groupBy(*keys).agg(
         F.min("event_time").alias("_first_time"),
         F.max("event_time").alias("_last_time"),
-        F.sum("_inner_opens").alias("_bucket_inner_opens"),
+        F.count(F.lit(1)).alias("_rows"),
     )
     per_user = Window.partitionBy("_ukey", "_anon").orderBy("_bucket")
+    untimed = F.col("_first_time").isNull()
     summary = summary.withColumns({
         "_first_opens": F.when(F.row_number().over(per_user) == 1, 1).otherwise(
             _opens(F.lag("_last_time").over(per_user), F.col("_first_time"), gap_micros)),
+        # Untimed events each open a session; timed buckets hold no break.
+        "_inner_opens": F.when(untimed, F.col("_rows") - 1).otherwise(0),
     }).withColumn(
         "_offset",
         F.coalesce(
-            F.sum(F.col("_first_opens") + F.col("_bucket_inner_opens")).over(
+            F.sum(F.col("_first_opens") + F.col("_inner_opens")).over(
                 per_user.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0).cast("long")),
-    ).select(*keys, "_first_opens", "_offset")
+    ).select(*keys, "_first_opens", "_offset", untimed.alias("_untimed"))
 
-    labelled = ev.join(summary, keys)
-    number = (F.col("_offset") + F.col("_first_opens") + F.col("_inner_running")).cast("long")
+    in_bucket = Window.partitionBy(*keys).orderBy("event_time", "event_id")
+    positioned = ev.withColumn("_pos", F.row_number().over(in_bucket))
+    labelled = positioned.join(summary, keys)
+    number = F.col("_offset") + F.when(F.col("_untimed"), F.col("_pos")).otherwise(F.col("_first_opens"))
+    is_new = (F.when(F.col("_untimed"), 1)
+              .when(F.col("_pos") == 1, F.col("_first_opens"))
+              .otherwise(0))
     return labelled.select(
         F.concat(F.col("user_id").cast("string"), F.lit("-"), number.cast("string")).alias("session_id"),
         "user_id",
-        number.alias("user_session_number"),
+        number.cast("long").alias("user_session_number"),
         "event_id", "event_time", "event_type", "uri", "traffic_source", "browser", "state", "city",
-        F.when(F.col("_pos") == 1, F.col("_first_opens")).otherwise(F.col("_opens"))
-        .cast("int").alias("is_new_session"),
+        is_new.cast("int").alias("is_new_session"),
     )
 
 

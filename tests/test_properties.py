@@ -24,10 +24,10 @@ def test_sessionize_keeps_every_row_and_ignores_input_order(shop):
 
 
 def test_sessionize_does_not_depend_on_bucket_width(shop):
-    hourly = sessions.sessionize(shop.events)
-    daily = sessions.sessionize(shop.events, bucket_seconds=86_400)
-    minutes = sessions.sessionize(shop.events, bucket_seconds=600)
-    assert rows_equal(hourly, daily) and rows_equal(hourly, minutes)
+    default = sessions.sessionize(shop.events)
+    wide = sessions.sessionize(shop.events, bucket_seconds=1_860)
+    minutes = sessions.sessionize(shop.events, bucket_seconds=60)
+    assert rows_equal(default, wide) and rows_equal(default, minutes)
 
 
 def test_pnl_revenue_equals_daily_sales(shop):
