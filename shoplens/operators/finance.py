@@ -121,14 +121,17 @@ def pnl_trends(pnl: DataFrame, periods: int = 7) -> DataFrame:
     })
 
 
-def date_spine(spark, start, end, dims: DataFrame | None = None,
+def date_spine(spark, start, end, dim_col: str | None = None, dim_values=(),
                date_col: str = "date") -> DataFrame:
     """Every date from ``start`` to ``end`` inclusive (date literals), times
-    every row of ``dims`` when given.  The result is calendar-sized."""
+    every value of ``dim_values`` in column ``dim_col`` when given.  The
+    result is calendar-sized; dimension values are exploded, not joined."""
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
         .alias(date_col))
-    return days.crossJoin(dims) if dims is not None else days
+    if dim_col is None:
+        return days
+    return days.select(date_col, F.explode(F.array(*[F.lit(v) for v in dim_values])).alias(dim_col))
 
 
 def date_spine_of(frame: DataFrame, date_col: str = "date") -> DataFrame:

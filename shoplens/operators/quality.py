@@ -184,7 +184,14 @@ def quarantine_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """
     known_orders = orders.filter(F.col("order_id").isNotNull()).groupBy(
         F.col("order_id").alias("_known_order")).agg(F.lit(True).alias("_order_exists"))
-    with_parent = items.join(known_orders, F.col("order_id") == F.col("_known_order"), "left")
+    # Items without an order id skip the lookup rather than join on NULL.
+    with_parent = (
+        items.filter(F.col("order_id").isNotNull())
+        .join(known_orders, F.col("order_id") == F.col("_known_order"), "left")
+        .drop("_known_order")
+        .unionByName(items.filter(F.col("order_id").isNull())
+                     .withColumn("_order_exists", F.lit(None).cast("boolean")))
+    )
 
     row = F.struct(*ITEM_COLUMNS)
     same_id = Window.partitionBy("order_item_id")
