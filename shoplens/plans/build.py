@@ -40,8 +40,8 @@ def load_raw_sources(spark: SparkSession, source_dir: str, target_dir: str | Non
     Every source is checked before anything is written, so a missing
     declared column fails the job without partial output.
     """
+    tables = load_shop_tables(spark, source_dir).check_all().by_raw_name()
     target = _target(spark, target_dir, "staged")
-    tables = load_shop_tables(spark, source_dir).by_raw_name()
     summary = []
     for raw_name, (staged_name, _) in STAGING.items():
         written = write_table(tables[raw_name], f"{target}/{staged_name}")
@@ -89,7 +89,7 @@ def build_all_models(spark: SparkSession, source_dir: str, target_dir: str | Non
     """Nightly build: read and check the raw tables, stage them, write every
     model as a table (replacing earlier content) and return one row per model
     with the rows written, counted from the written table."""
-    tables = load_shop_tables(spark, source_dir)
+    tables = load_shop_tables(spark, source_dir).check_all()
     written = build_models(spark, tables, _target(spark, target_dir, "models"), as_of)
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("rows_written")).select(

@@ -157,8 +157,9 @@ def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orde
                      state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily P&L current as order items and spend rows arrive.
 
-    ``orders`` is the staged orders table, read afresh by every batch.  A late
-    item or spend row recomputes the row of its own date.
+    ``orders`` is the staged orders table, read afresh by every batch.  Rows
+    are landed and the table is kept by calendar month: a late item or spend
+    row recomputes the days of its month, however old.
     """
     landed_items, landed_spend = f"{state_dir}/landed_items", f"{state_dir}/landed_spend"
     out = f"{state_dir}/daily_pnl"
@@ -175,20 +176,20 @@ def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orde
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_items = batch.filter(F.col("_kind") == "item").select("_item.*").withColumns({
-            "sales_date": F.to_date("created_at"), "batch_id": F.lit(batch_id)})
+            "month": F.trunc(F.to_date("created_at"), "month"), "batch_id": F.lit(batch_id)})
         new_spend = batch.filter(F.col("_kind") == "spend").select("_spend.*").withColumns({
-            "spend_date": F.col("date"), "batch_id": F.lit(batch_id)})
-        touched = [r[0] for r in new_items.select(F.col("sales_date").alias("d"))
-                   .union(new_spend.select(F.col("spend_date").alias("d"))).distinct().collect()]
+            "month": F.trunc(F.col("date"), "month"), "batch_id": F.lit(batch_id)})
+        touched = [r[0] for r in new_items.select("month").union(new_spend.select("month"))
+                   .distinct().collect()]
         if not touched:
             return
-        _land(new_items, landed_items, ["sales_date", "batch_id"])
-        _land(new_spend, landed_spend, ["spend_date", "batch_id"])
-        day_items = _landed(spark, landed_items, new_items, "sales_date", touched)
-        day_spend = _landed(spark, landed_spend, new_spend, "spend_date", touched)
-        pnl = finance.daily_pnl(finance.daily_sales(day_items, orders),
-                                finance.daily_marketing(day_spend))
-        _overwrite_partitions(pnl, out, "date")
+        _land(new_items, landed_items, ["month", "batch_id"])
+        _land(new_spend, landed_spend, ["month", "batch_id"])
+        month_items = _landed(spark, landed_items, new_items, "month", touched)
+        month_spend = _landed(spark, landed_spend, new_spend, "month", touched)
+        pnl = finance.daily_pnl(finance.daily_sales(month_items, orders),
+                                finance.daily_marketing(month_spend))
+        _overwrite_partitions(pnl.withColumn("month", F.trunc("date", "month")), out, "month")
 
     _run(tagged, process, state_dir)
     return spark.read.parquet(out).select(*finance.PNL_COLUMNS)
