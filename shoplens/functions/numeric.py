@@ -69,6 +69,20 @@ def r1(c: Column | str) -> Column:
     return _round_scaled(c, 10.0)
 
 
+def spread_key(key: Column | str, key_type: str, *salt_cols: Column | str,
+               buckets: int = 1024) -> Column:
+    """A join key that is ``key`` where it is set and otherwise a hash bucket
+    of ``salt_cols`` (cast to ``key_type``).
+
+    Pair it with a "joinable" flag among the join keys so that the stand-in
+    values never match anything: rows without a key then spread over many
+    partitions instead of all hashing to the one partition of NULL, and the
+    join still runs in a single pass.
+    """
+    salt = F.pmod(F.xxhash64(*[_col(c) for c in salt_cols]), F.lit(buckets))
+    return F.coalesce(_col(key), salt.cast(key_type))
+
+
 def tile_of_rank(rank0: Column | str, n: Column | str, tiles: int = 5) -> Column:
     """The ``ntile(tiles)`` bucket (1-based) of a zero-based rank among n rows.
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.numeric import spread_key
 from shoplens.sources.schemas import ORDER_STATUSES
 
 
@@ -183,15 +184,14 @@ def quarantine_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     input row appears once, so clean plus quarantined rows add up to the input.
     """
     known_orders = orders.filter(F.col("order_id").isNotNull()).groupBy(
-        F.col("order_id").alias("_known_order")).agg(F.lit(True).alias("_order_exists"))
-    # Items without an order id skip the lookup rather than join on NULL.
-    with_parent = (
-        items.filter(F.col("order_id").isNotNull())
-        .join(known_orders, F.col("order_id") == F.col("_known_order"), "left")
-        .drop("_known_order")
-        .unionByName(items.filter(F.col("order_id").isNull())
-                     .withColumn("_order_exists", F.lit(None).cast("boolean")))
-    )
+        F.col("order_id").alias("_okey")).agg(F.lit(True).alias("_has_order"),
+                                              F.lit(True).alias("_order_exists"))
+    # Items without an order id join on a flagged stand-in key that matches
+    # nothing, so they do not all hash into the partition of NULL.
+    with_parent = items.withColumns({
+        "_has_order": F.col("order_id").isNotNull(),
+        "_okey": spread_key("order_id", "long", *ITEM_COLUMNS),
+    }).join(known_orders, ["_okey", "_has_order"], "left").drop("_okey", "_has_order")
 
     row = F.struct(*ITEM_COLUMNS)
     same_id = Window.partitionBy("order_item_id")
