@@ -127,8 +127,8 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule] = PROJECT_RUL
     for idx, rule in enumerate(rules):
         by_table.setdefault(rule.table, []).append((idx, rule))
 
-    def labelled(idx: int, rule: Rule, failures: Column) -> list[Column]:
-        return [F.lit(idx).alias("_idx"), F.lit(rule.table).alias("table_name"),
+    def labelled(rule: Rule, failures: Column) -> list[Column]:
+        return [F.lit(rule.table).alias("table_name"),
                 F.lit(rule.column).alias("column_name"), F.lit(rule.rule).alias("rule"),
                 failures.cast("long").alias("failures")]
 
@@ -141,7 +141,7 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule] = PROJECT_RUL
                  else F.count_if(~F.expr(r.expression))).alias(f"_r{i}")
                 for i, r in row_rules
             ])
-            stacked = [counts.select(*labelled(i, r, F.col(f"_r{i}"))) for i, r in row_rules]
+            stacked = [counts.select(*labelled(r, F.col(f"_r{i}"))) for i, r in row_rules]
             parts.extend(stacked)
         for i, r in table_rules:
             if r.rule == "unique":
@@ -154,7 +154,7 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule] = PROJECT_RUL
                 failed = check_accepted_values(df, r.column, r.values).agg(F.count(F.lit(1)).alias("_n"))
             else:
                 continue
-            parts.append(failed.select(*labelled(i, r, F.col("_n"))))
+            parts.append(failed.select(*labelled(r, F.col("_n"))))
 
     report = reduce(DataFrame.unionByName, parts)
     return report.select(
