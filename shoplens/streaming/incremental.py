@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import finance, sessions
 from shoplens.plans.tables import load_shop_tables
-from shoplens.session import run_folder
+from shoplens.session import apply_required_conf, run_folder
 from shoplens.sources.readers import conform
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.staging import stage_events, stage_marketing, stage_order_items
@@ -196,6 +196,7 @@ def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orde
 
 
 def _state(spark: SparkSession, state_dir: str | None, label: str) -> str:
+    apply_required_conf(spark)
     return (state_dir or run_folder(spark, label)).rstrip("/")
 
 
