@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import finance, sessions
 from shoplens.plans.tables import load_shop_tables
-from shoplens.session import apply_required_conf, run_folder
+from shoplens.session import apply_required_conf, run_folder, shared_dir
 from shoplens.sources.readers import conform
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.staging import stage_events, stage_marketing, stage_order_items
@@ -82,33 +82,124 @@ def _run(stream: DataFrame, process, state_dir: str) -> None:
     query.awaitTermination()
 
 
+#: Period partition of events without a time; they sort before every event.
+UNTIMED_PERIOD = "1900-01-01"
+
+#: Defaults of the maintained sessions table: user buckets and the calendar
+#: period (``"year"`` or ``"month"``) of its time partitions.  More buckets
+#: and shorter periods make each micro-batch rewrite less, at the price of
+#: more, smaller files.
+SESSION_TABLE_BUCKETS, SESSION_TABLE_PERIOD = 16, "year"
+
+
+def _event_period(time: Column, period: str) -> Column:
+    return F.coalesce(F.trunc(F.to_date(time), period), F.lit(UNTIMED_PERIOD).cast("date"))
+
+
+def _user_keys(user_id: Column) -> dict[str, Column]:
+    # Non-NULL join keys for the user, the anonymous user included.
+    return {"_ukey": F.coalesce(user_id, F.lit(-(2 ** 63))), "_anon": user_id.isNull()}
+
+
 def stream_sessionize(spark: SparkSession, events_path: str, state_dir: str,
-                      buckets: int = DEFAULT_USER_BUCKETS,
+                      buckets: int = SESSION_TABLE_BUCKETS, period: str = SESSION_TABLE_PERIOD,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a sessionized copy of the web events current; return it.
 
+    The maintained table is partitioned by (user bucket, event period).  For
+    each user in a micro-batch, only the suffix of the user's history that
+    the new events can change is recomputed: from the last stored event
+    before the earliest new one (the "cut"), whose stored session number
+    the recomputed sessions continue from.  Late events therefore rewrite
+    only the periods from the cut onward of the buckets they touch.
+
     ``state_dir`` holds the landed events, the maintained table and the
     stream checkpoint; rerunning with the same ``state_dir`` resumes.
     """
     landed, out = f"{state_dir}/landed_events", f"{state_dir}/sessionized"
     events = stage_events(_read_stream(spark, events_path, "web_events", max_files_per_trigger))
+    out_schema = (
+        sessions.sessionize(events.limit(0)).withColumns({
+            "user_bucket": F.lit(0), "event_period": F.lit(None).cast("date")}).schema
+    )
+    user = ["user_bucket", "_ukey", "_anon"]
+    order = F.struct("event_time", "event_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumns({
             "user_bucket": user_bucket(F.col("user_id"), buckets),
+            "event_period": _event_period(F.col("created_at"), period),
             "batch_id": F.lit(batch_id),
         })
         touched = [r[0] for r in rows.select("user_bucket").distinct().collect()]
         if not touched:
             return
-        _land(rows, landed, ["user_bucket", "batch_id"])
-        history = _landed(spark, landed, rows, "user_bucket", touched)
-        labelled = sessions.sessionize(history).withColumn(
-            "user_bucket", user_bucket(F.col("user_id"), buckets))
-        _overwrite_partitions(labelled, out, "user_bucket")
-
+        _land(rows, landed, ["user_bucket", "event_period", "batch_id"])
+
+        # Earliest new event of every touched user.
+        starts = rows.withColumns(_user_keys(F.col("user_id"))).groupBy(*user).agg(
+            F.min(F.struct(F.col("created_at").alias("event_time"), F.col("id").alias("event_id")))
+            .alias("_t0"))
+        stored = (spark.read.schema(out_schema).parquet(out)
+                  .filter(F.col("user_bucket").isin(touched))
+                  .withColumns(_user_keys(F.col("user_id"))))
+        # The cut: the user's last stored event before the earliest new one.
+        before = stored.join(starts, user).filter(order < F.col("_t0"))
+        cut_key = before.groupBy(*user).agg(F.max(order).alias("_cut"))
+        # Copies of the cut event share its number, except untimed copies,
+        # which each open a session; numbering resumes from the first copy.
+        cuts = (before.join(cut_key, user).filter(order == F.col("_cut"))
+                .groupBy(*user, "_cut").agg(F.min("user_session_number").alias("_cut_number"),
+                                            F.max("is_new_session").alias("_cut_flag")))
+        froms = starts.join(cuts, user, "left").select(
+            *user,
+            F.coalesce(F.col("_cut"), F.col("_t0")).alias("_from"),
+            F.coalesce(F.col("_cut_number") - 1, F.lit(0).cast("long")).alias("_offset"),
+            F.col("_cut").isNotNull().alias("_has_cut"),
+            F.col("_cut_flag"),
+        ).withColumn("_from_period", _event_period(F.col("_from.event_time"), period))
+        froms = froms.checkpoint(eager=True)
+        scope = {r[0]: r[1] for r in froms.groupBy("user_bucket")
+                 .agg(F.min("_from_period")).collect()}
+        in_scope = None
+        for bucket, start in scope.items():
+            cond = (F.col("user_bucket") == bucket) & (F.col("event_period") >= F.lit(start))
+            in_scope = cond if in_scope is None else in_scope | cond
+
+        # Stored rows that stay: untouched users, and touched users before the cut.
+        kept = (stored.filter(in_scope).join(froms.select(*user, "_from"), user, "left")
+                .filter(F.col("_from").isNull() | (order < F.col("_from")))
+                .select(*out_schema.fieldNames()))
+        # Landed events from each touched user's cut onward, sessionized again.
+        history = (spark.read.schema(rows.schema).parquet(landed).filter(in_scope)
+                   .withColumns(_user_keys(F.col("user_id")))
+                   .join(froms, user)
+                   .filter(F.struct(F.col("created_at").alias("event_time"),
+                                    F.col("id").alias("event_id")) >= F.col("_from"))
+                   .select(*events.columns))
+        relabelled = sessions.sessionize(history).withColumns(_user_keys(F.col("user_id"))).withColumn(
+            "user_bucket", user_bucket(F.col("user_id"), buckets)).join(froms, user)
+        number = F.col("user_session_number") + F.col("_offset")
+        first_of_cut = F.col("_has_cut") & (order == F.col("_from")) & (F.col("is_new_session") == 1)
+        recomputed = relabelled.select(
+            F.concat(F.col("user_id").cast("string"), F.lit("-"), number.cast("string")).alias("session_id"),
+            "user_id", number.alias("user_session_number"),
+            "event_id", "event_time", "event_type", "uri", "traffic_source", "browser", "state", "city",
+            F.when(first_of_cut, F.col("_cut_flag")).otherwise(F.col("is_new_session"))
+            .cast("int").alias("is_new_session"),
+            "user_bucket", _event_period(F.col("event_time"), period).alias("event_period"),
+        )
+        # Materialize before replacing the partitions the new content is read from.
+        fresh = kept.unionByName(recomputed).checkpoint(eager=True)
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("user_bucket", "event_period").parquet(out))
+
+    shared_dir(spark)
+    # An empty table to start from; an existing one (a restart) is kept.
+    (spark.createDataFrame([], out_schema).write.mode("ignore")
+     .partitionBy("user_bucket", "event_period").parquet(out))
     _run(events, process, state_dir)
-    return spark.read.parquet(out).select(*sessions.SESSIONIZED_COLUMNS)
+    return spark.read.schema(out_schema).parquet(out).select(*sessions.SESSIONIZED_COLUMNS)
 
 
 def stream_session_metrics(spark: SparkSession, events_path: str, items_path: str,

@@ -37,14 +37,16 @@ def workdir():
         yield d
 
 
-def test_stream_sessionize_restart_and_late_rows(spark, odd, workdir):
+@pytest.mark.parametrize("period", ["year", "month"])
+def test_stream_sessionize_restart_and_late_rows(spark, odd, workdir, period):
     raw = spark.read.parquet(f"{odd}/web_events.parquet")
     parts = _arrivals(raw, 4, f"{workdir}/parts")
     inbox, state = f"{workdir}/inbox/web_events.parquet", f"{workdir}/state"
     _feed(spark, parts[:2], inbox)
-    incremental.stream_sessionize(spark, inbox, state, buckets=8, max_files_per_trigger=1)
+    incremental.stream_sessionize(spark, inbox, state, buckets=4, period=period, max_files_per_trigger=1)
     _feed(spark, parts[2:], inbox)
-    result = incremental.stream_sessionize(spark, inbox, state, buckets=8, max_files_per_trigger=1)
+    result = incremental.stream_sessionize(spark, inbox, state, buckets=4, period=period,
+                                           max_files_per_trigger=1)
     expected = sessions.sessionize(load_shop_tables(spark, odd).events)
     assert rows_equal(result, expected)
 
