@@ -26,6 +26,28 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Target bytes per shuffle partition and per file split: large enough to keep
+#: task overhead small, small enough to sort and aggregate without spilling
+#: on a typical executor core.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(shuffled_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a run that shuffles about ``shuffled_bytes`` on ``cores``
+    executor cores: enough shuffle partitions for about 256 MB each (at least
+    two waves of tasks), adaptive execution to coalesce small ones and split
+    skewed joins, and 256 MB file splits.  For example 40 TB of shuffled
+    events on 8,000 cores gives 163,840 partitions."""
+    partitions = max(2 * cores, -(-shuffled_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""

@@ -33,3 +33,21 @@ def test_command_line_lists_and_runs(sf001, capsys):
     assert "daily_pnl" in capsys.readouterr().out.split()
     assert main(["run", "daily_marketing", sf001]) == 0
     assert capsys.readouterr().out.strip().splitlines()[-1] == "1461"
+
+
+def test_date_spine_covers_every_day_and_dimension(spark):
+    from shoplens.operators.finance import date_spine
+
+    spine = date_spine(spark, "2024-02-27", "2024-03-01", "platform", ["Google", "Email"])
+    rows = sorted((r["date"].isoformat(), r["platform"]) for r in spine.collect())
+    days = ["2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01"]
+    assert rows == sorted((d, p) for d in days for p in ("Google", "Email"))
+    assert date_spine(spark, "2024-03-01", "2024-03-01").count() == 1
+
+
+def test_scale_conf_sizes_partitions():
+    from shoplens.session import scale_conf
+
+    conf = scale_conf(40 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 163_840
+    assert int(scale_conf(1024, 8)["spark.sql.shuffle.partitions"]) == 16
