@@ -20,3 +20,11 @@ def test_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", BATCH)
 def test_matches_sql_odd(spark, odd, name):
     assert_same_rows(JOBS[name](spark, odd), odd, ORACLE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["daily_sales", "session_metrics", "cohort_retention", "customer_profiles",
+                                  "channel_daily_funnel"])
+def test_results_use_utc_days_whatever_the_session_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    assert_same_rows(JOBS[name](spark, sf001), sf001, ORACLE_SQL[name])
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
