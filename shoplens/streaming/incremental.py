@@ -206,12 +206,19 @@ def stream_session_metrics(spark: SparkSession, events_path: str, items_path: st
                            state_dir: str, buckets: int = DEFAULT_USER_BUCKETS,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-session funnel and revenue metrics current as events and
-    order items arrive; return the maintained table."""
+    order items arrive; return the maintained table.
+
+    A micro-batch recomputes the sessions of the users it brings events or
+    items for, from their landed history, and rewrites their user buckets
+    with the other users' rows copied unchanged.
+    """
     landed_events, landed_items = f"{state_dir}/landed_events", f"{state_dir}/landed_items"
     out = f"{state_dir}/session_metrics"
     events = stage_events(_read_stream(spark, events_path, "web_events", max_files_per_trigger))
     items = stage_order_items(_read_stream(spark, items_path, "order_items", max_files_per_trigger))
     event_cols, item_cols = events.columns, items.columns
+    out_schema = sessions.session_metrics(sessions.sessionize(events.limit(0)), items.limit(0)) \
+        .withColumn("user_bucket", F.lit(0)).schema
     tagged = (
         events.select(F.lit("event").alias("_kind"), F.struct(*event_cols).alias("_event"),
                       F.lit(None).cast(items.select(F.struct(*item_cols)).schema[0].dataType).alias("_item"))
@@ -221,6 +228,7 @@ def stream_session_metrics(spark: SparkSession, events_path: str, items_path: st
                          .alias("_event"),
                          F.struct(*item_cols).alias("_item")))
     )
+    user = ["user_bucket", "_ukey", "_anon"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_events = batch.filter(F.col("_kind") == "event").select("_event.*").withColumns({
@@ -234,14 +242,31 @@ def stream_session_metrics(spark: SparkSession, events_path: str, items_path: st
             return
         _land(new_events, landed_events, ["user_bucket", "batch_id"])
         _land(new_items, landed_items, ["user_bucket", "batch_id"])
-        history = _landed(spark, landed_events, new_events, "user_bucket", touched)
-        bought = _landed(spark, landed_items, new_items, "user_bucket", touched)
-        metrics = sessions.session_metrics(sessions.sessionize(history), bought).withColumn(
+        users = (new_events.select("user_bucket", "user_id").union(new_items.select("user_bucket", "user_id"))
+                 .withColumns(_user_keys(F.col("user_id"))).select(*user).distinct()
+                 .checkpoint(eager=True))
+
+        def of_touched_users(df: DataFrame) -> DataFrame:
+            keyed = df.withColumns(_user_keys(F.col("user_id"))).withColumn(
+                "user_bucket", user_bucket(F.col("user_id"), buckets))
+            return keyed.join(users, user, "left_semi").drop("_ukey", "_anon", "user_bucket")
+
+        history = of_touched_users(_landed(spark, landed_events, new_events, "user_bucket", touched))
+        bought = of_touched_users(_landed(spark, landed_items, new_items, "user_bucket", touched))
+        recomputed = sessions.session_metrics(sessions.sessionize(history), bought).withColumn(
             "user_bucket", user_bucket(F.col("user_id"), buckets))
-        _overwrite_partitions(metrics, out, "user_bucket")
+        kept = (spark.read.schema(out_schema).parquet(out).filter(F.col("user_bucket").isin(touched))
+                .withColumns(_user_keys(F.col("user_id")))
+                .join(users, user, "left_anti").drop("_ukey", "_anon"))
+        # Materialize before replacing the partitions the new content is read from.
+        fresh = kept.unionByName(recomputed).checkpoint(eager=True)
+        _overwrite_partitions(fresh, out, "user_bucket")
 
+    shared_dir(spark)
+    # An empty table to start from; an existing one (a restart) is kept.
+    spark.createDataFrame([], out_schema).write.mode("ignore").partitionBy("user_bucket").parquet(out)
     _run(tagged, process, state_dir)
-    return spark.read.parquet(out).drop("user_bucket")
+    return spark.read.schema(out_schema).parquet(out).drop("user_bucket")
 
 
 def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orders: DataFrame,
