@@ -16,7 +16,6 @@ from shoplens.functions.numeric import (
     money_sum,
     r2,
     safe_div,
-    sum_micros,
 )
 from shoplens.functions.timeutil import utc_date
 from shoplens.sources.schemas import EXCLUDED_SALES_STATUSES
@@ -179,5 +178,4 @@ __all__ = [
     "date_spine_of",
     "pnl_trends",
     "pnl_trends_calendar",
-    "sum_micros",
 ]
