@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import SPACE, read_documents, stored, text_of
 from shoplens.session import run_folder
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk.  Each shuffle partition has a store of its own, so stores do
+#: not reserve disk space ahead.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -56,8 +61,9 @@ def update_ledger(spark: SparkSession, arrivals: str, schema, state: str, ledger
 
     Running it again with the same ``state`` processes only new files and
     continues from the digests seen before."""
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         changed = (
             spark.readStream.schema(schema).parquet(arrivals)
@@ -72,7 +78,8 @@ def update_ledger(spark: SparkSession, arrivals: str, schema, state: str, ledger
          .option("checkpointLocation", state).trigger(availableNow=True).start()
          .awaitTermination())
     finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_ledger(spark: SparkSession, ledger: str, schema) -> DataFrame:
