@@ -120,8 +120,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return _answer(prints.withColumn("keeper", F.col("place")).withColumn("copies", F.lit(1).cast("long")))
     update_ledger(spark, arrivals[0].rsplit("/", 1)[0], prints.schema, f"{base}/state", f"{base}/ledger")
     types = dict(prints.dtypes)
-    seen = read_ledger(spark, f"{base}/ledger",
-                       f"digest {types['digest']}, keeper {types['place']}, copies long, batch int")
+    # Written, so that joins with it can split a text with very many copies.
+    seen = stored(read_ledger(
+        spark, f"{base}/ledger", f"digest {types['digest']}, keeper {types['place']}, copies long, batch int"), "latest")
     differing = stored(_differing_digests(rows, seen, digest), "differing")
     answer = prints.join(seen, "digest")
     if differing.isEmpty():
