@@ -21,6 +21,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def small_batches_for(docs: DataFrame) -> DataFrame:
+    """Have Spark hand texts to Python a thousand rows at a time, so that a
+    worker holds megabytes of text even where texts are long."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def text_of(column: str | Column = "text") -> Column:
     """The text as a string; NULL counts as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("string")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import byte_texts, read_documents, small_batches, stored
+from shoplens.llm.common import byte_texts, read_documents, small_batches, small_batches_for, stored
 
 #: What ends a unit.
 BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[ \t\r]*\n")}
@@ -47,7 +47,7 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document: a unit at the same offset in both is the same occurrence.  Rows
     without an id rank last.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = small_batches_for(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

@@ -10,6 +10,7 @@ is shuffled.  A document crossing a border gives one record for each side.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,34 +20,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplens.llm.common import byte_texts, read_documents, small_batches
+from shoplens.llm.common import byte_texts, read_documents, small_batches, small_batches_for
 from shoplens.session import run_folder
 
 SEQUENCE_TOKENS, END_ID = 2048, 1
 #: Words whose ids a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
+#: New words tokenised in one call.
+TOGETHER = 4096
+
+
+#: Punctuation that ends a word of ASCII letters, and so is a token of its own.
+_ENDING = re.compile(rb"(?<=[a-z])([.,!?;:]+)(?=[ \t-\r]|$)")
 
 
 class WordTokenizer:
-    """Token ids of texts for a vocabulary whose tokens never cross white space.
+    """Token ids of texts for a lower-case vocabulary of words: its tokens cross
+    neither white space nor the border of letters and punctuation.
 
-    Each word is tokenised once and remembered, as words recur."""
+    Each word is tokenised once and remembered, as words recur; words that have
+    not recurred for long are forgotten.  New words are tokenised as one text,
+    and their ids told apart by position."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words, known = text.split(), self.known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join([known[w] for w in words])
+        if b"<|" not in text:  # names of special tokens are read as they stand
+            text = _ENDING.sub(rb" \1", text.lower())
+        words, known, earlier = text.split(), self.known, self.earlier
+        new = {w for w in words if w not in known}
+        known.update((w, earlier[w]) for w in new if w in earlier)
+        new = [w for w in new if w not in known]
+        for at in range(0, len(new), TOGETHER):
+            some = [w.decode("utf-8", "replace") for w in new[at:at + TOGETHER]]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(w) + 1 for w in some)])
+            cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            known.update((w, ids[a:b]) for w, a, b in zip(new[at:], cuts, cuts[1:]))
+        ids = b"".join([known[w] for w in words])
+        if len(known) > REMEMBERED:
+            self.known, self.earlier = {}, known
+        return ids
 
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
@@ -83,7 +102,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     path = run_folder(spark, "tokens")
-    rows = tokenise(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), vocabulary, end_id)
+    rows = tokenise(small_batches_for(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), vocabulary, end_id)
     rows.write.option("compression", "zstd").parquet(path)
     written = spark.read.schema(rows.schema).parquet(path)
     totals = written.groupBy("part").agg(F.sum("tokens").alias("tokens"))

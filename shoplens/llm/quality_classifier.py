@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import byte_texts, read_documents, small_batches
+from shoplens.llm.common import byte_texts, read_documents, small_batches, small_batches_for
 
 #: Buckets of hashed words, then the structure statistics, then length classes.
 WORD_BUCKETS, LENGTH_CLASSES, RANK = 4096, 24, 8
@@ -102,7 +102,7 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
 
 def _described(docs: DataFrame, text_col: str, length_col: str | None, *others: Column) -> DataFrame:
     length = F.col(length_col).cast("long") if length_col else F.length(text_col).cast("long")
-    return docs.select(*others, F.col(text_col).cast("string").alias("text"), length.alias("length"))
+    return small_batches_for(docs).select(*others, F.col(text_col).cast("string").alias("text"), length.alias("length"))
 
 
 def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",

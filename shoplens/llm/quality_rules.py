@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import read_documents
+from shoplens.llm.common import read_documents, small_batches_for
 
 #: Largest share of a text's characters inside word sequences that occurred
 #: before, by the sequence's length in words.
@@ -113,10 +113,10 @@ def quality_measures(text: Column) -> Column:
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes all rules, with all columns."""
-    return docs.filter(quality_measures(F.col(text_col))["kept"])
+    return small_batches_for(docs).filter(quality_measures(F.col(text_col))["kept"])
 
 
 def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and verdict for every document."""
-    rated = read_documents(spark, folder).select("doc_id", quality_measures(F.col("text")).alias("rated"))
+    rated = small_batches_for(read_documents(spark, folder)).select("doc_id", quality_measures(F.col("text")).alias("rated"))
     return rated.select("doc_id", "rated.*")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import byte_texts, read_documents, stored
+from shoplens.llm.common import byte_texts, read_documents, small_batches_for, stored
 from shoplens.llm.components import connected_components
 
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -58,7 +58,7 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 4) -> DataFrame:
     """``id`` and ``fingerprint`` (the 64 bits as a signed long) of every row."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = small_batches_for(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import byte_texts, read_documents, stored, text_of
+from shoplens.llm.common import byte_texts, read_documents, small_batches_for, stored, text_of
 
 LENGTH = 400
 #: Texts hashed at a time, in bytes: the work arrays then fit a CPU's cache.
@@ -213,7 +213,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     texts shorter than ``length`` are kept whole.  Repeated rows are copies of
     each other like any others.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).withColumn("mark", F.xxhash64("text"))
+    rows = small_batches_for(docs).select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).withColumn("mark", F.xxhash64("text"))
     spans = repeated_spans(rows, length, covers).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     kind = dict(rows.dtypes)["id"]
     span_type = "array<struct<start:long,end:long>>"

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import small_batches
+from shoplens.llm.common import small_batches, small_batches_for
 
 #: Columns of a response; ``http`` is the record's block: status line, headers,
 #: an empty line and the body.
@@ -98,7 +98,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              [f.split()[0] for f in RECORD.split(", ")])
 
-    return responses.select(*names).mapInArrow(derive, RECORD)
+    return small_batches_for(responses).select(*names).mapInArrow(derive, RECORD)
 
 
 def write_records(records: DataFrame, path: str) -> None:
