@@ -29,6 +29,12 @@ def money_micros(c: Column | str) -> Column:
     return F.round(_col(c) * float(MICROS_PER_DOLLAR)).cast("long")
 
 
+def total_micros(c: Column | str) -> Column:
+    """As ``money_micros``, for adding up totals: sums of a ``long`` end at
+    9.2 trillion dollars, those of this decimal do not."""
+    return F.round(_col(c) * float(MICROS_PER_DOLLAR)).cast("decimal(28,0)")
+
+
 def money_sum(c: Column | str) -> Column:
     """Exact sum of a money column in dollars; NULL when no value is non-NULL."""
     return F.sum(money_micros(c)) / float(MICROS_PER_DOLLAR)
@@ -40,7 +46,7 @@ def sum_micros(c: Column | str) -> Column:
 
 
 def micros_to_dollars(c: Column | str) -> Column:
-    return _col(c) / float(MICROS_PER_DOLLAR)
+    return _col(c).cast("double") / float(MICROS_PER_DOLLAR)
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ single task without growing with the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import (
@@ -16,6 +16,7 @@ from shoplens.functions.numeric import (
     money_sum,
     r2,
     safe_div,
+    total_micros,
 )
 from shoplens.functions.timeutil import utc_date
 from shoplens.sources.schemas import EXCLUDED_SALES_STATUSES
@@ -93,7 +94,7 @@ def daily_pnl(sales: DataFrame, marketing: DataFrame) -> DataFrame:
 
 def _window_mean(col: str, frame) -> F.Column:
     """Exact mean of a money-like column over a window frame (NULLs skipped)."""
-    return micros_to_dollars(F.sum(money_micros(col)).over(frame)) / F.count(col).over(frame)
+    return micros_to_dollars(F.sum(total_micros(col)).over(frame)) / F.count(col).over(frame)
 
 
 def pnl_trends(pnl: DataFrame, periods: int = 7) -> DataFrame:
@@ -110,8 +111,8 @@ def pnl_trends(pnl: DataFrame, periods: int = 7) -> DataFrame:
         _window_mean("total_revenue", recent).alias("revenue_7day_ma"),
         _window_mean("total_ad_spend", recent).alias("spend_7day_ma"),
         _window_mean("roas", recent).alias("roas_7day_ma"),
-        micros_to_dollars(F.sum(money_micros("total_revenue")).over(to_date)).alias("cumulative_revenue"),
-        micros_to_dollars(F.sum(money_micros("total_ad_spend")).over(to_date)).alias("cumulative_spend"),
+        micros_to_dollars(F.sum(total_micros("total_revenue")).over(to_date)).alias("cumulative_revenue"),
+        micros_to_dollars(F.sum(total_micros("total_ad_spend")).over(to_date)).alias("cumulative_spend"),
     )
     return trended.withColumns({
         "revenue_vs_7day_avg_pct": r2(
@@ -143,13 +144,22 @@ def pnl_trends_calendar(pnl: DataFrame, periods: int = 7) -> DataFrame:
     """P&L over every calendar day between the first and last P&L date, gaps
     filled with zero, with true ``periods``-day moving averages and running
     totals."""
-    dense = date_spine_of(pnl).join(pnl, "date", "left").select(
-        "date",
-        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
-        F.coalesce("total_orders", F.lit(0).cast("long")).alias("total_orders"),
-        F.coalesce("total_ad_spend", F.lit(0.0)).alias("total_ad_spend"),
-        F.coalesce("gross_profit", F.lit(0.0)).alias("gross_profit"),
-        F.col("roas"),
+    # Each row stands for its own day and the days up to the next row.
+    following = F.lead("date").over(Window.orderBy("date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    days = pnl.filter("date is not null").withColumn("_last", last).withColumn(
+        "_day", F.explode(F.sequence("date", "_last")))
+
+    def on_the_day(name: str) -> Column:
+        return F.when(F.col("_day") == F.col("date"), F.col(name))
+
+    dense = days.select(
+        F.col("_day").alias("date"),
+        F.coalesce(on_the_day("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(on_the_day("total_orders"), F.lit(0).cast("long")).alias("total_orders"),
+        F.coalesce(on_the_day("total_ad_spend"), F.lit(0.0)).alias("total_ad_spend"),
+        F.coalesce(on_the_day("gross_profit"), F.lit(0.0)).alias("gross_profit"),
+        on_the_day("roas").alias("roas"),
     )
     by_date = Window.orderBy("date")
     recent = by_date.rowsBetween(-(periods - 1), 0)
@@ -158,8 +168,8 @@ def pnl_trends_calendar(pnl: DataFrame, periods: int = 7) -> DataFrame:
         "*",
         _window_mean("total_revenue", recent).alias("revenue_7day_ma"),
         _window_mean("total_ad_spend", recent).alias("spend_7day_ma"),
-        micros_to_dollars(F.sum(money_micros("total_revenue")).over(to_date)).alias("cumulative_revenue"),
-        micros_to_dollars(F.sum(money_micros("total_ad_spend")).over(to_date)).alias("cumulative_spend"),
+        micros_to_dollars(F.sum(total_micros("total_revenue")).over(to_date)).alias("cumulative_revenue"),
+        micros_to_dollars(F.sum(total_micros("total_ad_spend")).over(to_date)).alias("cumulative_spend"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import tile_of_rank
+from shoplens.session import run_folder
 
 _POSITION_BITS = 33  # monotonically_increasing_id puts the row index in the low 33 bits
 
@@ -30,9 +31,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank0",
                 partitions: int | None = None) -> DataFrame:
     """Add the zero-based position of each row in ``order`` and the row total.
 
-    ``df`` should be materialized (checkpointed or read from a table): it is
-    read twice, once to count the ranges and once to number the rows.
+    Every evaluation of a range partitioning samples its own range borders, so
+    the numbered rows are written once to the shared folder; counting the
+    ranges and placing the rows then agree on them.  Pass only the columns that
+    the ranking needs.
     """
+    spark = df.sparkSession
     ranges = _range_count(df, partitions)
     ranked = (
         df.repartitionByRange(ranges, *order)
@@ -42,6 +46,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank0",
             "_pos": F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1),
         })
     )
+    path = run_folder(spark, "ranked")
+    ranked.write.parquet(path)
+    ranked = spark.read.schema(ranked.schema).parquet(path)
     counts = ranked.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     in_order = Window.orderBy("_range")
     offsets = counts.select(

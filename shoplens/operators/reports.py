@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.numeric import micros_to_dollars, money_micros, money_sum, r2, safe_div, sum_micros
+from shoplens.functions.numeric import micros_to_dollars, money_micros, money_sum, r2, safe_div, sum_micros, total_micros
 from shoplens.functions.timeutil import utc_date
 from shoplens.sources.schemas import AD_PLATFORMS
 
@@ -371,7 +371,7 @@ def inventory_value_by_category(inventory: DataFrame) -> DataFrame:
 
 def top_products(performance: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue and their revenue share."""
-    total = performance.agg(sum_micros("total_revenue")).scalar()
+    total = performance.agg(F.sum(total_micros("total_revenue"))).scalar()
     order = [F.col("total_revenue").desc(), F.col("product_id").asc(), F.col("cost").asc_nulls_first()]
     top = performance.filter(F.col("total_revenue").isNotNull()).orderBy(*order).limit(k)
     return top.select(
@@ -384,12 +384,12 @@ def top_products(performance: DataFrame, k: int = 10) -> DataFrame:
 
 def product_portfolio(performance: DataFrame) -> DataFrame:
     """Each sold product's revenue and margin beside its category's margin."""
-    category = Window.partitionBy("category")
-    profit = F.sum(money_micros("gross_profit")).over(category)
-    revenue = F.sum(money_micros("total_revenue")).over(category)
-    return performance.select(
+    totals = performance.groupBy(F.col("category").alias("_category")).agg(
+        F.sum(total_micros("gross_profit")).alias("_profit"), F.sum(total_micros("total_revenue")).alias("_revenue"))
+    same = F.col("category").eqNullSafe(F.col("_category"))
+    return performance.join(totals, same).select(
         "product_id", "cost", "product_name", "category", "total_revenue", "gross_margin_pct",
-        r2(safe_div(profit, revenue) * 100.0).alias("category_margin_pct"),
+        r2(safe_div("_profit", "_revenue") * 100.0).alias("category_margin_pct"),
     )
 
 

@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Listing a table with thousands of date partitions: a few hundred
     # listing tasks instead of one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import run_folder
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a result to SQL under ``name`` (session-scoped) and return it."""
@@ -17,7 +19,7 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table at ``target`` (``overwrite`` replaces
     earlier content, ``append`` adds to it) and return the table read back."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -46,7 +48,8 @@ def write_partitioned(df: DataFrame, target: str, date_col: str, cluster_cols: l
         df.repartitionByRange(_range_partitions(df, partitions), *order)
         .sortWithinPartitions(*order)
     )
-    laid_out.write.mode("overwrite").partitionBy(date_col).parquet(target)
+    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(date_col).parquet(target))
     return df.sparkSession.read.parquet(target)
 
 
@@ -63,7 +66,10 @@ def refresh_partitions(df: DataFrame, target: str, date_col: str, since,
     """
     spark = df.sparkSession
     since_day = F.lit(str(since)).cast("date")
-    fresh = df.filter(F.col(date_col) >= since_day)
+    # Computed once: written here, then copied into the table and listed.
+    path = run_folder(spark, "refresh")
+    df.filter(F.col(date_col) >= since_day).write.parquet(path)
+    fresh = spark.read.schema(df.schema).parquet(path)
     (fresh.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(target))

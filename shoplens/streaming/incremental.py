@@ -22,15 +22,17 @@ a batch touching few users recomputes few buckets.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import finance, sessions
-from shoplens.plans.tables import load_shop_tables
 from shoplens.session import apply_required_conf, run_folder, shared_dir
 from shoplens.sources.readers import conform
 from shoplens.sources.schemas import RAW_SCHEMAS
-from shoplens.sources.staging import stage_events, stage_marketing, stage_order_items
+from shoplens.sources.staging import stage_events, stage_marketing, stage_order_items, stage_orders
 
 #: Hash buckets of users in the maintained session tables.
 DEFAULT_USER_BUCKETS = 64
@@ -67,6 +69,34 @@ def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str) -> Non
      .partitionBy(partition_col).parquet(path))
 
 
+def _prepared(spark: SparkSession, state_dir: str, batch_id: int, schema) -> DataFrame | None:
+    """New partitions that an interrupted run of this batch had written in full."""
+    path = f"{state_dir}/prepared/{batch_id}"
+    try:
+        complete = not spark.read.schema("id long").parquet(f"{path}/complete").isEmpty()
+    except AnalysisException:
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/rows") if complete else None
+
+
+def _replace_partitions(rows: DataFrame, state_dir: str, batch_id: int, out: str,
+                        partition_cols: list[str]) -> None:
+    """Swap partitions of ``out`` for ``rows``, which may be read from them.
+
+    Replacing a partition first removes it, so the new rows are written beside
+    the table and marked complete before.  A batch that was stopped in between
+    is run again by Spark and continues from these rows."""
+    spark, path = rows.sparkSession, f"{state_dir}/prepared/{batch_id}"
+    rows.write.mode("overwrite").parquet(f"{path}/rows")
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{path}/complete")
+    _swap(spark.read.schema(rows.schema).parquet(f"{path}/rows"), out, partition_cols)
+
+
+def _swap(rows: DataFrame, out: str, partition_cols: list[str]) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(out))
+
+
 def _landed(spark: SparkSession, path: str, rows: DataFrame, key: str, values: list) -> DataFrame:
     """Landed history of the given keys.  The schema comes from the batch
     rows, so a history that has not received rows yet reads as empty."""
@@ -125,7 +155,13 @@ def stream_sessionize(spark: SparkSession, events_path: str, state_dir: str,
     user = ["user_bucket", "_ukey", "_anon"]
     order = F.struct("event_time", "event_id")
 
+    table_parts = ["user_bucket", "event_period"]
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        ready = _prepared(spark, state_dir, batch_id, out_schema)
+        if ready is not None:
+            _swap(ready, out, table_parts)
+            return
         rows = batch.withColumns({
             "user_bucket": user_bucket(F.col("user_id"), buckets),
             "event_period": _event_period(F.col("created_at"), period),
@@ -189,10 +225,7 @@ def stream_sessionize(spark: SparkSession, events_path: str, state_dir: str,
             .cast("int").alias("is_new_session"),
             "user_bucket", _event_period(F.col("event_time"), period).alias("event_period"),
         )
-        # Materialize before replacing the partitions the new content is read from.
-        fresh = kept.unionByName(recomputed).checkpoint(eager=True)
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("user_bucket", "event_period").parquet(out))
+        _replace_partitions(kept.unionByName(recomputed), state_dir, batch_id, out, table_parts)
 
     shared_dir(spark)
     # An empty table to start from; an existing one (a restart) is kept.
@@ -231,6 +264,10 @@ def stream_session_metrics(spark: SparkSession, events_path: str, items_path: st
     user = ["user_bucket", "_ukey", "_anon"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        ready = _prepared(spark, state_dir, batch_id, out_schema)
+        if ready is not None:
+            _swap(ready, out, ["user_bucket"])
+            return
         new_events = batch.filter(F.col("_kind") == "event").select("_event.*").withColumns({
             "user_bucket": user_bucket(F.col("user_id"), buckets), "batch_id": F.lit(batch_id)})
         new_items = batch.filter((F.col("_kind") == "item") & F.col("_item.user_id").isNotNull()) \
@@ -258,9 +295,7 @@ def stream_session_metrics(spark: SparkSession, events_path: str, items_path: st
         kept = (spark.read.schema(out_schema).parquet(out).filter(F.col("user_bucket").isin(touched))
                 .withColumns(_user_keys(F.col("user_id")))
                 .join(users, user, "left_anti").drop("_ukey", "_anon"))
-        # Materialize before replacing the partitions the new content is read from.
-        fresh = kept.unionByName(recomputed).checkpoint(eager=True)
-        _overwrite_partitions(fresh, out, "user_bucket")
+        _replace_partitions(kept.unionByName(recomputed), state_dir, batch_id, out, ["user_bucket"])
 
     shared_dir(spark)
     # An empty table to start from; an existing one (a restart) is kept.
@@ -269,46 +304,48 @@ def stream_session_metrics(spark: SparkSession, events_path: str, items_path: st
     return spark.read.schema(out_schema).parquet(out).drop("user_bucket")
 
 
-def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orders: DataFrame,
+def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orders_path: str,
                      state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the daily P&L current as order items and spend rows arrive.
+    """Keep the daily P&L current as order items, spend rows and orders arrive.
 
-    ``orders`` is the staged orders table, read afresh by every batch.  Rows
-    are landed and the table is kept by calendar month: a late item or spend
-    row recomputes the days of its month, however old.
+    Rows are landed and the table is kept by calendar month: a late item or
+    spend row recomputes the days of its month, however old, and an order that
+    arrives after its items those of the items' months.
     """
-    landed_items, landed_spend = f"{state_dir}/landed_items", f"{state_dir}/landed_spend"
+    landed = {kind: f"{state_dir}/landed_{kind}" for kind in ("item", "spend", "order")}
     out = f"{state_dir}/daily_pnl"
-    items = stage_order_items(_read_stream(spark, items_path, "order_items", max_files_per_trigger))
-    spend = stage_marketing(_read_stream(spark, spend_path, "marketing_spend", max_files_per_trigger))
-    item_type = items.select(F.struct(*items.columns)).schema[0].dataType
-    spend_type = spend.select(F.struct(*spend.columns)).schema[0].dataType
-    tagged = (
-        items.select(F.lit("item").alias("_kind"), F.struct(*items.columns).alias("_item"),
-                     F.lit(None).cast(spend_type).alias("_spend"))
-        .unionByName(spend.select(F.lit("spend").alias("_kind"), F.lit(None).cast(item_type).alias("_item"),
-                                  F.struct(*spend.columns).alias("_spend")))
-    )
+    streams = {
+        "item": stage_order_items(_read_stream(spark, items_path, "order_items", max_files_per_trigger)),
+        "spend": stage_marketing(_read_stream(spark, spend_path, "marketing_spend", max_files_per_trigger)),
+        "order": stage_orders(_read_stream(spark, orders_path, "shop_orders", max_files_per_trigger)),
+    }
+    rows = {kind: stream.select(F.struct(*stream.columns).alias(kind)) for kind, stream in streams.items()}
+    tagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows.values())
+    month = {"item": F.to_date("created_at"), "spend": F.col("date"), "order": F.to_date("created_at")}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_items = batch.filter(F.col("_kind") == "item").select("_item.*").withColumns({
-            "month": F.trunc(F.to_date("created_at"), "month"), "batch_id": F.lit(batch_id)})
-        new_spend = batch.filter(F.col("_kind") == "spend").select("_spend.*").withColumns({
-            "month": F.trunc(F.col("date"), "month"), "batch_id": F.lit(batch_id)})
-        touched = [r[0] for r in new_items.select("month").union(new_spend.select("month"))
-                   .distinct().collect()]
+        new = {kind: batch.filter(F.col(kind).isNotNull()).select(f"{kind}.*").withColumns(
+            {"month": F.trunc(month[kind], "month"), "batch_id": F.lit(batch_id)}) for kind in rows}
+        for kind, arrived in new.items():
+            _land(arrived, landed[kind], ["month", "batch_id"])
+        held = {kind: spark.read.schema(arrived.schema).parquet(landed[kind]) for kind, arrived in new.items()}
+        late = held["item"].join(new["order"].select("order_id").distinct(), "order_id", "left_semi")
+        touched = [r[0] for r in new["item"].select("month").union(new["spend"].select("month"))
+                   .union(late.select("month")).distinct().collect()]
         if not touched:
             return
-        _land(new_items, landed_items, ["month", "batch_id"])
-        _land(new_spend, landed_spend, ["month", "batch_id"])
-        month_items = _landed(spark, landed_items, new_items, "month", touched)
-        month_spend = _landed(spark, landed_spend, new_spend, "month", touched)
-        pnl = finance.daily_pnl(finance.daily_sales(month_items, orders),
-                                finance.daily_marketing(month_spend))
+        items, spend = (held[kind].filter(F.col("month").isin(touched)).drop("month", "batch_id")
+                        for kind in ("item", "spend"))
+        pnl = finance.daily_pnl(finance.daily_sales(items, held["order"].drop("month", "batch_id")),
+                                finance.daily_marketing(spend))
         _overwrite_partitions(pnl.withColumn("month", F.trunc("date", "month")), out, "month")
 
+    empty = finance.daily_sales_pnl(*(spark.createDataFrame([], streams[kind].schema) for kind in ("item", "order", "spend")))
+    schema = empty.withColumn("month", F.trunc("date", "month")).schema
+    # An empty table to start from; an existing one (a restart) is kept.
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("month").parquet(out)
     _run(tagged, process, state_dir)
-    return spark.read.parquet(out).select(*finance.PNL_COLUMNS)
+    return spark.read.schema(schema).parquet(out).select(*finance.PNL_COLUMNS)
 
 
 def _state(spark: SparkSession, state_dir: str | None, label: str) -> str:
@@ -331,11 +368,9 @@ def run_stream_session_metrics(spark: SparkSession, source_dir: str,
 
 
 def run_stream_daily_pnl(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """``stream_daily_pnl`` over the items and spend of a raw-table folder,
-    with its orders table as the order lookup."""
-    orders = load_shop_tables(spark, source_dir).orders
+    """``stream_daily_pnl`` over the items, spend and orders of a raw-table folder."""
     return stream_daily_pnl(spark, stream_path(source_dir, "order_items"),
-                            stream_path(source_dir, "marketing_spend"), orders,
+                            stream_path(source_dir, "marketing_spend"), stream_path(source_dir, "shop_orders"),
                             _state(spark, state_dir, "stream_daily_pnl"))
 
 

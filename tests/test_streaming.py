@@ -3,8 +3,11 @@ stop and restart between arrivals, end in the same table as the batch job."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,19 +73,36 @@ def test_stream_session_metrics_restart(spark, odd, workdir):
     assert rows_equal(result.select(*expected.columns), expected)
 
 
+def _drop_last_commit(state: str, table: str) -> None:
+    """Put the state where a stop leaves it while a partition is being replaced."""
+    commits = sorted((p for p in Path(state, "checkpoint", "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for path in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
+        path.unlink(missing_ok=True)
+    rows = pq.read_table(f"{state}/prepared/{commits[-1].name}/rows", columns=["user_bucket"])
+    shutil.rmtree(f"{state}/{table}/user_bucket={rows['user_bucket'][0]}")
+
+
+def test_stream_sessionize_stopped_while_replacing(spark, odd, workdir):
+    parts = _arrivals(spark.read.parquet(f"{odd}/web_events.parquet"), 2, f"{workdir}/parts")
+    inbox, state = f"{workdir}/inbox/web_events.parquet", f"{workdir}/state"
+    _feed(spark, parts, inbox)
+    incremental.stream_sessionize(spark, inbox, state, buckets=4, max_files_per_trigger=1)
+    _drop_last_commit(state, "sessionized")
+    result = incremental.stream_sessionize(spark, inbox, state, buckets=4, max_files_per_trigger=1)
+    assert rows_equal(result, sessions.sessionize(load_shop_tables(spark, odd).events))
+
+
 def test_stream_daily_pnl_restart(spark, odd, workdir):
+    """Orders arrive after their items, and nothing else arrives with the last ones."""
     t = load_shop_tables(spark, odd)
-    items = spark.read.parquet(f"{odd}/order_items.parquet")
-    spend = spark.read.parquet(f"{odd}/marketing_spend.parquet")
-    state = f"{workdir}/state"
-    it_in, sp_in = f"{workdir}/in/order_items.parquet", f"{workdir}/in/marketing_spend.parquet"
-    it_parts = _arrivals(items, 3, f"{workdir}/it")
-    sp_parts = _arrivals(spend, 2, f"{workdir}/sp")
-    _feed(spark, it_parts[:1], it_in)
-    _feed(spark, sp_parts[:1], sp_in)
-    incremental.stream_daily_pnl(spark, it_in, sp_in, t.orders, state, max_files_per_trigger=1)
-    _feed(spark, it_parts[1:], it_in)
-    _feed(spark, sp_parts[1:], sp_in)
-    result = incremental.stream_daily_pnl(spark, it_in, sp_in, t.orders, state, max_files_per_trigger=1)
-    expected = finance.daily_sales_pnl(t.items, t.orders, t.spend)
-    assert rows_equal(result, expected)
+    state, inboxes, parts = f"{workdir}/state", [], []
+    for name in ("order_items", "marketing_spend", "shop_orders"):
+        parts.append(_arrivals(spark.read.parquet(f"{odd}/{name}.parquet"), 2, f"{workdir}/{name}"))
+        inboxes.append(f"{workdir}/in/{name}.parquet")
+        spark.read.parquet(parts[-1][0]).limit(0).write.parquet(inboxes[-1])
+    assert incremental.stream_daily_pnl(spark, *inboxes, state).count() == 0
+    for arriving in ((0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (2, 1)):
+        _feed(spark, [parts[arriving[0]][arriving[1]]], inboxes[arriving[0]])
+        if arriving[0] == 2:
+            result = incremental.stream_daily_pnl(spark, *inboxes, state)
+    assert rows_equal(result, finance.daily_sales_pnl(t.items, t.orders, t.spend))
