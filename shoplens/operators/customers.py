@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.numeric import micros_to_dollars, r2, sum_micros
+from shoplens.functions.numeric import micros_to_dollars, money_sum, r2, sum_micros
 from shoplens.functions.timeutil import utc_date
 from shoplens.operators.ranking import exact_ntile
 from shoplens.session import shared_dir
@@ -182,6 +182,17 @@ def rfm_segments_best_high(profiles: DataFrame) -> DataFrame:
     ).withColumn("customer_segment", _segment(BEST_HIGH_SEGMENT_RULES)).select(*RFM_COLUMNS)
 
 
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How customers moved between the segments of two dates, with their value
+    at the later one.  Customers new since then have no earlier segment."""
+    moved = after.select("user_id", "monetary", F.col("customer_segment").alias("segment_to")).join(
+        before.select("user_id", F.col("customer_segment").alias("segment_from")), "user_id", "left")
+    per = moved.groupBy("segment_from", "segment_to").agg(
+        F.count(F.lit(1)).alias("customers"), money_sum("monetary").alias("value_to"))
+    origin = F.sum("customers").over(Window.partitionBy("segment_from"))
+    return per.withColumn("share_pct", r2(F.col("customers") / origin * 100.0))
+
+
 def _user_months(items: DataFrame) -> DataFrame:
     """Per (user, month of item): item revenue in micro-dollars, plus the
     user's cohort month (month of the earliest item)."""

@@ -141,8 +141,9 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule] = PROJECT_RUL
                  else F.count_if(~F.expr(r.expression))).alias(f"_r{i}")
                 for i, r in row_rules
             ])
-            stacked = [counts.select(*labelled(r, F.col(f"_r{i}"))) for i, r in row_rules]
-            parts.extend(stacked)
+            # One row per rule out of the one row of counts: the table is read once.
+            parts.append(counts.select(F.inline(F.array(*[
+                F.struct(*labelled(r, F.col(f"_r{i}"))) for i, r in row_rules]))))
         for i, r in table_rules:
             if r.rule == "unique":
                 failed = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("_n"))
@@ -163,6 +164,36 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule] = PROJECT_RUL
     )
 
 
+def with_failed_rules(table: str, rows: DataFrame, tables: dict[str, DataFrame],
+                      rules: list[Rule] = PROJECT_RULES) -> DataFrame:
+    """``rows`` of ``table`` with ``failed_rules``, the rules each row breaks as
+    ``<column>_<rule>``.
+
+    All rows sharing a non-NULL value break its unique rule; a parent counts as
+    present if ``tables`` holds it, whatever rules it breaks itself."""
+    columns, failed = rows.columns, []
+    for i, r in enumerate(rule for rule in rules if rule.table == table):
+        value = F.col(r.column)
+        if r.rule in ("unique", "relationships"):
+            if r.rule == "unique":
+                keys = check_unique(rows.select(*columns), r.column).select("value")
+            else:
+                keys = tables[r.parent[0]].select(F.col(r.parent[1]).alias("value")).filter("value is not null").distinct()
+            keys = keys.select(F.col("value").alias(f"_key{i}"))
+            rows = rows.join(keys, value == F.col(f"_key{i}"), "left")
+            listed = F.col(f"_key{i}").isNotNull()
+            broken = listed if r.rule == "unique" else value.isNotNull() & ~listed
+        elif r.rule == "not_null":
+            broken = value.isNull()
+        elif r.rule == "accepted_values":
+            broken = ~value.isin(*r.values)
+        else:
+            broken = ~F.expr(r.expression)
+        failed.append(F.when(broken, f"{r.column}_{r.rule}"))
+    none = F.array().cast("array<string>")
+    return rows.select(*columns, (F.array_compact(F.array(*failed)) if failed else none).alias("failed_rules"))
+
+
 #: Names of the order-item rules used by ``quarantine_order_items``.
 ITEM_RULES = (
     "order_item_id_not_null", "order_id_not_null", "order_id_relationships",
@@ -230,4 +261,5 @@ __all__ = [
     "check_unique_keys",
     "quality_report",
     "quarantine_order_items",
+    "with_failed_rules",
 ]

@@ -194,15 +194,18 @@ def channel_daily_funnel(metrics: DataFrame) -> DataFrame:
     return per.withColumn("purchase_rate_pct", r2(F.col("with_purchase") / F.col("sessions") * 100.0))
 
 
+def viewed_product() -> F.Column:
+    """The product whose page an event shows (type 'product' on /product/<id>), else NULL."""
+    number = F.regexp_extract("uri", r"^/product/([0-9]+)", 1)
+    return F.when(F.col("event_type") == "product", number.try_cast("long"))
+
+
 def product_view_conversion(events: DataFrame, items: DataFrame) -> DataFrame:
     """Product page views (event type 'product' on /product/<id>) against
     units sold per product, any order status."""
     views = (
         events.filter(F.col("event_type") == "product")
-        .withColumn("product_id",
-                    F.regexp_extract("uri", r"^/product/([0-9]+)", 1))
-        .filter(F.col("product_id") != "")
-        .withColumn("product_id", F.col("product_id").try_cast("long"))
+        .withColumn("product_id", viewed_product())
         .filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers"))
@@ -420,4 +423,5 @@ __all__ = [
     "top_campaigns",
     "top_customers",
     "top_products",
+    "viewed_product",
 ]

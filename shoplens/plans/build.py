@@ -8,6 +8,7 @@ tables are Parquet folders named after what they hold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,27 @@ def load_raw_sources(spark: SparkSession, source_dir: str, target_dir: str | Non
     return reduce(DataFrame.unionByName, summary)
 
 
+def define_models(tables: ShopTables, as_of, keep: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Compute the fourteen analytical models in order of need and hand each to
+    ``keep`` under its name; models built on others read what ``keep`` returned."""
+    sales = keep("daily_sales", finance.daily_sales(tables.items, tables.orders))
+    spend = keep("daily_marketing", finance.daily_marketing(tables.spend))
+    pnl = keep("daily_pnl", finance.daily_pnl(sales, spend))
+    keep("pnl_trends", finance.pnl_trends(pnl))
+    labelled = keep("sessionize", sessions.sessionize(tables.events))
+    keep("session_metrics", sessions.session_metrics(labelled, tables.items))
+    attribution = keep("campaign_attribution",
+                       marketing.campaign_attribution(labelled, tables.items, tables.spend))
+    keep("campaign_performance", marketing.campaign_performance(attribution, tables.spend))
+    keep("user_acquisition", customers.user_acquisition(tables.users, tables.items))
+    profiles = keep("customer_profiles", customers.customer_profiles(tables.users, tables.items, as_of))
+    keep("rfm_segments", customers.rfm_segments(profiles))
+    keep("cohort_retention", customers.cohort_retention(tables.items))
+    keep("product_performance", products.product_performance(tables.items, tables.products))
+    keep("inventory_forecast",
+         products.inventory_forecast(tables.products, tables.inventory, tables.items, as_of))
+
+
 def build_models(spark: SparkSession, tables: ShopTables, target: str,
                  as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Compute and write the fourteen analytical models; return each written
@@ -65,22 +87,7 @@ def build_models(spark: SparkSession, tables: ShopTables, target: str,
         written[name] = write_table(df, f"{target}/{name}")
         return written[name]
 
-    sales = save("daily_sales", finance.daily_sales(tables.items, tables.orders))
-    spend = save("daily_marketing", finance.daily_marketing(tables.spend))
-    pnl = save("daily_pnl", finance.daily_pnl(sales, spend))
-    save("pnl_trends", finance.pnl_trends(pnl))
-    labelled = save("sessionize", sessions.sessionize(tables.events))
-    save("session_metrics", sessions.session_metrics(labelled, tables.items))
-    attribution = save("campaign_attribution",
-                       marketing.campaign_attribution(labelled, tables.items, tables.spend))
-    save("campaign_performance", marketing.campaign_performance(attribution, tables.spend))
-    save("user_acquisition", customers.user_acquisition(tables.users, tables.items))
-    profiles = save("customer_profiles", customers.customer_profiles(tables.users, tables.items, as_of))
-    save("rfm_segments", customers.rfm_segments(profiles))
-    save("cohort_retention", customers.cohort_retention(tables.items))
-    save("product_performance", products.product_performance(tables.items, tables.products))
-    save("inventory_forecast",
-         products.inventory_forecast(tables.products, tables.inventory, tables.items, as_of))
+    define_models(tables, as_of, save)
     return written
 
 
@@ -154,6 +161,7 @@ __all__ = [
     "RAW_TABLE_NAMES",
     "build_all_models",
     "build_models",
+    "define_models",
     "load_raw_sources",
     "quarantine_order_items",
     "refresh_recent_pnl",

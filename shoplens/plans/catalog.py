@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.plans import build, jobs
+from shoplens.plans import build, jobs, publish
 from shoplens.streaming import incremental
 
 #: Job name -> function of (spark, folder of raw tables).
@@ -62,6 +62,16 @@ JOBS = {
     "stock_cover_by_category": jobs.stock_cover_by_category,
     "reorder_value": jobs.reorder_value,
     "inventory_value_by_category": jobs.inventory_value_by_category,
+    "refund_impact": jobs.refund_impact,
+    "delivery_lead_times": jobs.delivery_lead_times,
+    "stock_ageing": jobs.stock_ageing,
+    "stock_movement": jobs.stock_movement,
+    "reconcile_revenue": jobs.reconcile_revenue,
+    "revenue_by_region": jobs.revenue_by_region,
+    "products_bought_together": jobs.products_bought_together,
+    "session_path_top": jobs.session_path_top,
+    "abandoned_carts": jobs.abandoned_carts,
+    "segment_migration": jobs.segment_migration,
     "check_unique_keys": jobs.check_unique_keys,
     "check_not_null": jobs.check_not_null,
     "check_relationships": jobs.check_relationships,
@@ -71,6 +81,9 @@ JOBS = {
     "load_raw_sources": build.load_raw_sources,
     "build_all_models": build.build_all_models,
     "refresh_recent_pnl": build.refresh_recent_pnl,
+    "publish_models": publish.publish_models,
+    "build_dashboards": publish.build_dashboards,
+    "clean_sources": publish.clean_sources,
     "write_sessions_partitioned": build.write_sessions_partitioned,
     "quarantine_order_items": build.quarantine_order_items,
     "stream_sessionize": incremental.run_stream_sessionize,

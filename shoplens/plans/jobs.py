@@ -10,12 +10,16 @@ to operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.functions.timeutil import midnight
 from shoplens.operators import (
     approx,
     customers,
     finance,
+    journeys,
     marketing,
+    operations,
     products,
     quality,
     reports,
@@ -33,6 +37,8 @@ DEFAULT_AS_OF = "2025-01-01"
 DEFAULT_KPI_DATE = "2024-12-31"
 #: The trend chart shows the last reporting year.
 DEFAULT_TREND_START, DEFAULT_TREND_END = "2024-01-01", "2024-12-31"
+#: Customer segments are compared over the last half year of the reporting period.
+DEFAULT_SEGMENTS_FROM = "2024-07-01"
 
 
 # ------------------------------------------------------------- staging
@@ -133,6 +139,17 @@ def session_duration_quantiles_approx(spark: SparkSession, source_dir: str) -> D
     return approx.session_duration_quantiles_approx(session_metrics(spark, source_dir))
 
 
+def session_path_top(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    labelled = sessions.sessionize(t.events)
+    return journeys.session_path_top(labelled, sessions.session_metrics(labelled, t.items), k)
+
+
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return journeys.abandoned_carts(sessions.sessionize(t.events), t.items)
+
+
 # ----------------------------------------------------------- marketing
 
 def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,6 +264,22 @@ def retention_matrix(spark: SparkSession, source_dir: str, months: int = 12) ->
     return reports.retention_matrix(cohort_retention(spark, source_dir), months)
 
 
+def segment_migration(spark: SparkSession, source_dir: str, date_from=DEFAULT_SEGMENTS_FROM,
+                      date_to=DEFAULT_AS_OF) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+
+    def segments(day) -> DataFrame:
+        past = t.items.filter(F.col("created_at") < midnight(day))
+        return customers.rfm_segments_best_high(customers.customer_profiles(t.users, past, day))
+
+    return customers.segment_migration(segments(date_from), segments(date_to))
+
+
+def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return operations.revenue_by_region(t.items, t.users)
+
+
 # ------------------------------------------------------------ products
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,6 +328,37 @@ def inventory_value_by_category(spark: SparkSession, source_dir: str) -> DataFra
     return reports.inventory_value_by_category(load_shop_tables(spark, source_dir).inventory)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.products_bought_together(load_shop_tables(spark, source_dir).items)
+
+
+def stock_ageing(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return operations.stock_ageing(load_shop_tables(spark, source_dir).inventory, as_of)
+
+
+def stock_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.stock_movement(load_shop_tables(spark, source_dir).inventory)
+
+
+# -------------------------------------------------- returns and deliveries
+
+def refund_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return operations.refund_impact(t.items, t.orders)
+
+
+def delivery_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    centers = read_source(spark, source_dir, "products").select(
+        F.col("id").alias("product_id"), "distribution_center_id")
+    return operations.delivery_lead_times(t.items, centers)
+
+
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return operations.reconcile_revenue(t.items, t.orders)
+
+
 # ------------------------------------------------------------- quality
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -775,6 +775,136 @@ SELECT product_category, COUNT(*) AS units,
 FROM inventory_items GROUP BY 1
 """
 
+# ------------------------------------- returns, deliveries, stock, regions
+
+_ITEMS_ONCE = "(SELECT DISTINCT * FROM order_items)"
+
+REFUND_IMPACT_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, returned_at FROM shop_orders),
+r AS (SELECT i.*, COALESCE(i.returned_at, o.returned_at) AS back
+      FROM {_ITEMS_ONCE} i LEFT JOIN o ON o.order_id = i.order_id)
+SELECT {_day('back')} AS return_date, product_id, COUNT(*) AS units_returned,
+       COUNT(DISTINCT order_id) AS orders_affected, {_msum('sale_price')} AS revenue_lost
+FROM r WHERE back IS NOT NULL GROUP BY 1, 2
+"""
+
+DELIVERY_LEAD_TIMES_SQL = f"""
+SELECT p.distribution_center_id, CAST(date_trunc('month', {_day('i.created_at')}) AS DATE) AS month,
+       COUNT(*) AS items, COUNT(i.shipped_at) AS shipped_items,
+       COUNT(*) FILTER (WHERE i.shipped_at IS NOT NULL AND i.delivered_at IS NOT NULL) AS delivered_items,
+       AVG(epoch_us(i.shipped_at) - epoch_us(i.created_at)) / 3.6e9 AS avg_hours_to_ship,
+       AVG(epoch_us(i.delivered_at) - epoch_us(i.shipped_at)) / 3.6e9 AS avg_hours_to_deliver
+FROM {_ITEMS_ONCE} i
+JOIN (SELECT DISTINCT id, distribution_center_id FROM products) p ON p.id = i.product_id
+GROUP BY 1, 2
+"""
+
+STOCK_AGEING_SQL = f"""
+WITH u AS (SELECT *, DATE '{AS_OF}' - {_day('created_at')} AS age FROM inventory_items WHERE sold_at IS NULL)
+SELECT product_category,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180'
+            WHEN age <= 365 THEN '181-365' ELSE 'over 365' END AS age_bucket,
+       COUNT(*) AS units, AVG(age) AS avg_age_days, MAX(age) AS oldest_age_days,
+       COALESCE({_msum('cost')}, 0) AS stock_cost
+FROM u GROUP BY 1, 2
+"""
+
+STOCK_MOVEMENT_SQL = f"""
+WITH m AS (
+  SELECT product_category AS c, date_trunc('month', {_day('created_at')}) AS received,
+         date_trunc('month', {_day('sold_at')}) AS sold, COALESCE({_micros('cost')}, 0) AS cost
+  FROM inventory_items),
+g AS (SELECT c, month FROM (SELECT DISTINCT c FROM m),
+      (SELECT unnest(generate_series(LEAST(MIN(received), MIN(sold))::TIMESTAMP,
+                                     GREATEST(MAX(received), MAX(sold))::TIMESTAMP, INTERVAL 1 MONTH)) AS month FROM m))
+SELECT CAST(g.month AS DATE) AS month, g.c AS product_category,
+       COUNT(*) FILTER (WHERE received < month) - COUNT(*) FILTER (WHERE sold < month) AS opening_units,
+       COUNT(*) FILTER (WHERE received = month) AS received_units,
+       COUNT(*) FILTER (WHERE sold = month) AS sold_units,
+       COUNT(*) FILTER (WHERE received <= month) - COUNT(*) FILTER (WHERE sold <= month) AS closing_units,
+       {_r2("(COALESCE(SUM(cost) FILTER (WHERE received <= month), 0)"
+            " - COALESCE(SUM(cost) FILTER (WHERE sold <= month), 0)) / 1e6")} AS closing_cost
+FROM g JOIN m ON m.c = g.c GROUP BY 1, 2
+"""
+
+RECONCILE_REVENUE_SQL = f"""
+WITH o AS (SELECT order_id, ANY_VALUE(status) AS status, COUNT(*) AS copies FROM shop_orders GROUP BY 1),
+i AS (
+  SELECT date_trunc('month', {_day('i.created_at')}) AS month, COALESCE({_micros('sale_price')}, 0) AS price,
+         CASE WHEN o.order_id IS NULL THEN 'no order' WHEN o.status IS NULL THEN 'no status'
+              WHEN o.status IN ('Cancelled', 'Returned') THEN o.status ELSE 'kept' END AS kind,
+         o.copies, ROW_NUMBER() OVER (PARTITION BY i.id) AS copy
+  FROM order_items i LEFT JOIN o ON o.order_id = i.order_id)
+SELECT CAST(month AS DATE) AS month, SUM(price) / 1e6 AS item_revenue,
+       COALESCE(SUM(price) FILTER (WHERE kind = 'no order'), 0) / 1e6 AS no_order,
+       COALESCE(SUM(price) FILTER (WHERE kind = 'no status'), 0) / 1e6 AS no_status,
+       COALESCE(SUM(price) FILTER (WHERE kind = 'Cancelled'), 0) / 1e6 AS cancelled,
+       COALESCE(SUM(price) FILTER (WHERE kind = 'Returned'), 0) / 1e6 AS returned,
+       COALESCE(SUM(price * (copies - 1)) FILTER (WHERE kind = 'kept'), 0) / 1e6 AS repeated_orders,
+       COALESCE(SUM(price * copies) FILTER (WHERE kind = 'kept'), 0) / 1e6 AS pnl_revenue,
+       COALESCE(SUM(price) FILTER (WHERE kind = 'kept' AND copy = 1), 0) / 1e6 AS clean_revenue
+FROM i GROUP BY 1
+"""
+
+
+def _region(level: str, country: str, state: str, group: str) -> str:
+    return f"""SELECT '{level}' AS level, {country} AS country, {state} AS state,
+       COUNT(DISTINCT user_id) AS customers, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS units,
+       {_msum('sale_price')} AS revenue FROM i {group}"""
+
+
+REVENUE_BY_REGION_SQL = f"""
+WITH i AS (SELECT i.*, u.country, u.state FROM {_ITEMS_ONCE} i
+           LEFT JOIN (SELECT DISTINCT id, country, state FROM shop_users) u ON u.id = i.user_id)
+{_region('state', 'country', 'state', 'GROUP BY country, state')} UNION ALL
+{_region('country', 'country', 'NULL', 'GROUP BY country')} UNION ALL
+{_region('total', 'NULL', 'NULL', '')}
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH c AS (SELECT DISTINCT order_id, product_id FROM order_items),
+s AS (SELECT product_id, COUNT(*) AS n FROM c GROUP BY 1),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS n
+      FROM c a JOIN c b ON b.order_id = a.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, p.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       p.n * (SELECT COUNT(DISTINCT order_id) FROM c) / (a.n * b.n) AS lift
+FROM p JOIN s a ON a.product_id = product_a JOIN s b ON b.product_id = product_b
+"""
+
+# ---------------------------------------------------- inside a session
+
+SESSION_PATH_TOP_SQL = f"""
+WITH s AS ({SESSIONIZE_SQL}),
+e AS (SELECT session_id, event_time, event_id, event_type,
+             LAG(event_type) OVER (PARTITION BY session_id ORDER BY event_time NULLS FIRST, event_id) AS before
+      FROM s WHERE session_id IS NOT NULL AND event_type IS NOT NULL),
+p AS (SELECT session_id, string_agg(event_type, ' > ' ORDER BY event_time NULLS FIRST, event_id) AS path
+      FROM e WHERE before IS DISTINCT FROM event_type GROUP BY 1),
+c AS (SELECT is_converting_session AS converting, COALESCE(path, '') AS path, COUNT(*) AS sessions
+      FROM ({SESSION_METRICS_SQL}) m LEFT JOIN p ON p.session_id = m.session_id
+      WHERE m.session_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY converting ORDER BY sessions DESC, path) AS rank,
+             SUM(sessions) OVER (PARTITION BY converting) AS total FROM c)
+SELECT converting, rank, path, sessions, {_r2('sessions / total * 100')} AS share_pct FROM r WHERE rank <= 10
+"""
+
+ABANDONED_CARTS_SQL = f"""
+WITH s AS ({SESSIONIZE_SQL}),
+e AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY session_id ORDER BY event_time NULLS FIRST, event_id) AS pos,
+             CASE WHEN event_type = 'product'
+                  THEN TRY_CAST(regexp_extract(uri, '^/product/([0-9]+)', 1) AS BIGINT) END AS product
+      FROM s WHERE session_id IS NOT NULL),
+c AS (SELECT session_id, user_id, MAX(pos) AS pos, arg_max(event_time, pos) AS cart_time
+      FROM (SELECT * FROM e WHERE event_type = 'cart') GROUP BY 1, 2)
+SELECT session_id, user_id, cart_time,
+       (SELECT arg_max(product, e.pos) FROM e WHERE e.session_id = c.session_id AND e.pos < c.pos
+        AND product IS NOT NULL) AS last_product_id,
+       (SELECT MIN(created_at) FROM order_items i WHERE i.user_id = c.user_id AND i.created_at > c.cart_time)
+         AS next_order_time
+FROM c
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.session_id = c.session_id AND e.pos > c.pos AND event_type = 'purchase')
+"""
+
 # ------------------------------------------------------------- quality
 
 CHECK_UNIQUE_KEYS_SQL = """
@@ -958,6 +1088,15 @@ ORACLE_SQL: dict[str, str] = {
     "stock_cover_by_category": STOCK_COVER_BY_CATEGORY_SQL,
     "reorder_value": REORDER_VALUE_SQL,
     "inventory_value_by_category": INVENTORY_VALUE_BY_CATEGORY_SQL,
+    "refund_impact": REFUND_IMPACT_SQL,
+    "delivery_lead_times": DELIVERY_LEAD_TIMES_SQL,
+    "stock_ageing": STOCK_AGEING_SQL,
+    "stock_movement": STOCK_MOVEMENT_SQL,
+    "reconcile_revenue": RECONCILE_REVENUE_SQL,
+    "revenue_by_region": REVENUE_BY_REGION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "session_path_top": SESSION_PATH_TOP_SQL,
+    "abandoned_carts": ABANDONED_CARTS_SQL,
     "check_unique_keys": CHECK_UNIQUE_KEYS_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_relationships": CHECK_RELATIONSHIPS_SQL,
