@@ -8,6 +8,7 @@ import inspect
 import sys
 
 from shoplens.plans.catalog import JOBS
+from shoplens.plans.publish import in_view_order
 from shoplens.session import build_session
 
 
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
-        result.show(args.show, truncate=False)
+        in_view_order(args.job, result).show(args.show, truncate=False)
     if not args.out and not args.show:
         print(result.count())
     return 0

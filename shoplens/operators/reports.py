@@ -141,29 +141,6 @@ def daily_platform_spend(spend: DataFrame, platforms=AD_PLATFORMS) -> DataFrame:
     )
 
 
-def attribution_comparison(shipped: DataFrame, last_touch: DataFrame,
-                           multi_touch: DataFrame) -> DataFrame:
-    """Revenue credited per channel under the default, last-touch and
-    equal-split attribution rules."""
-    def per_channel(df: DataFrame, name: str, with_rows: bool = False) -> DataFrame:
-        aggs = [sum_micros("session_revenue").alias(name)]
-        if with_rows:
-            aggs.append(F.count(F.lit(1)).alias("rows"))
-        return df.groupBy("attributed_channel").agg(*aggs)
-
-    joined = (
-        per_channel(shipped, "_shipped", with_rows=True)
-        .join(per_channel(last_touch, "_last"), "attributed_channel", "left")
-        .join(per_channel(multi_touch, "_multi"), "attributed_channel", "left")
-    )
-    return joined.select(
-        "attributed_channel", "rows",
-        F.coalesce(micros_to_dollars("_shipped"), F.lit(0.0)).alias("shipped_revenue"),
-        F.coalesce(micros_to_dollars("_last"), F.lit(0.0)).alias("last_touch_revenue"),
-        F.coalesce(micros_to_dollars("_multi"), F.lit(0.0)).alias("multi_touch_revenue"),
-    )
-
-
 # ----------------------------------------------------------------- web
 
 def conversion_funnel(metrics: DataFrame) -> DataFrame:
@@ -397,7 +374,6 @@ def product_portfolio(performance: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "attribution_comparison",
     "campaign_summary",
     "channel_daily_funnel",
     "conversion_funnel",

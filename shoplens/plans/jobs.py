@@ -169,12 +169,7 @@ def multi_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribution_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_shop_tables(spark, source_dir)
-    s = sessions.sessionize(t.events)
-    return reports.attribution_comparison(
-        marketing.campaign_attribution(s, t.items, t.spend),
-        marketing.last_touch_attribution(s, t.items, t.spend),
-        marketing.multi_touch_attribution(s, t.items, t.spend),
-    )
+    return marketing.attribution_comparison(sessions.sessionize(t.events), t.items, t.spend)
 
 
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,3 +53,10 @@ def test_time_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(jobs.inventory_forecast(spark, sf001))
     assert any("PushedFilters" in line and "created_at" in line and "GreaterThanOrEqual" in line
                for line in plan.splitlines()), plan
+
+
+@pytest.mark.parametrize("name, most", [("run_quality_tests", 12), ("attribution_comparison", 6)])
+def test_tables_are_not_read_again_for_each_figure(spark, sf001, name, most):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    scans = [line for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line]
+    assert 0 < len(scans) <= most
