@@ -72,6 +72,7 @@ JOBS = {
     "session_path_top": jobs.session_path_top,
     "abandoned_carts": jobs.abandoned_carts,
     "segment_migration": jobs.segment_migration,
+    "repurchase_forecast": jobs.repurchase_forecast,
     "check_unique_keys": jobs.check_unique_keys,
     "check_not_null": jobs.check_not_null,
     "check_relationships": jobs.check_relationships,

@@ -22,6 +22,7 @@ from shoplens.operators import (
     operations,
     products,
     quality,
+    repurchase,
     reports,
     sessions,
 )
@@ -39,6 +40,8 @@ DEFAULT_KPI_DATE = "2024-12-31"
 DEFAULT_TREND_START, DEFAULT_TREND_END = "2024-01-01", "2024-12-31"
 #: Customer segments are compared over the last half year of the reporting period.
 DEFAULT_SEGMENTS_FROM = "2024-07-01"
+#: Repurchases are forecast for the last quarter of the reporting period.
+DEFAULT_FORECAST_DATE = "2024-10-01"
 
 
 # ------------------------------------------------------------- staging
@@ -270,6 +273,10 @@ def segment_migration(spark: SparkSession, source_dir: str, date_from=DEFAULT_SE
     return customers.segment_migration(segments(date_from), segments(date_to))
 
 
+def repurchase_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_FORECAST_DATE) -> DataFrame:
+    return repurchase.repurchase_forecast(load_shop_tables(spark, source_dir).items, as_of)
+
+
 def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_shop_tables(spark, source_dir)
     return operations.revenue_by_region(t.items, t.users)
