@@ -31,7 +31,7 @@ TOGETHER = 4096
 
 
 #: Punctuation that ends a word of ASCII letters, and so is a token of its own.
-_ENDING = re.compile(rb"(?<=[a-z])([.,!?;:]+)(?=[ \t-\r]|$)")
+_ENDING = re.compile(rb"[.,!?;:](?<=[a-z].)[.,!?;:]*(?=[ \t-\r]|$)")
 
 
 class WordTokenizer:
@@ -50,7 +50,7 @@ class WordTokenizer:
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if b"<|" not in text:  # names of special tokens are read as they stand
-            text = _ENDING.sub(rb" \1", text.lower())
+            text = _ENDING.sub(rb" \g<0>", text.lower())
         words, known, earlier = text.split(), self.known, self.earlier
         new = {w for w in words if w not in known}
         known.update((w, earlier[w]) for w in new if w in earlier)
