@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def on_files(docs: DataFrame) -> DataFrame:
+    """``docs`` as a scan of files, whose rows have a lasting place (file and row
+    number).  Anything else is written first."""
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"]).schema
+        return docs
+    except AnalysisException:
+        return stored(docs, "content")
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, a scan of files, without the rows at the places (``file`` and
+    ``row``) in ``dropped``."""
+    place = docs.metadataColumn("_metadata")
+    return docs.join(dropped, (place["file_path"] == dropped["file"]) & (place["row_index"] == dropped["row"]), "left_anti")
+
+
 def byte_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The UTF-8 bytes of each text of an Arrow column; NULL gives ``b""``."""
     for value in column.cast(pa.binary() if column.type == pa.string() else pa.large_binary()):

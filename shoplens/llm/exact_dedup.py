@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import SPACE, read_documents, stored, text_of
+from shoplens.llm.common import SPACE, on_files, read_documents, stored, text_of, without_rows
 from shoplens.session import run_folder
 
 #: State on disk.  Each shuffle partition has a store of its own, so stores do
@@ -140,12 +140,9 @@ def _answer(rows: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs``, read from files, with one row of each group of equal texts
-    and all its columns."""
-    place = docs.metadataColumn("_metadata")
-    dropped = exact_copies(docs, id_col, text_col).filter("not kept").select("file", "row")
-    return docs.join(dropped, (place["file_path"] == dropped["file"]) & (place["row_index"] == dropped["row"]),
-                     "left_anti")
+    """``docs`` with one row of each group of equal texts and all its columns."""
+    docs = on_files(docs)
+    return without_rows(docs, exact_copies(docs, id_col, text_col).filter("not kept").select("file", "row"))
 
 
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

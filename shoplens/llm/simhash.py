@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import byte_texts, read_documents, small_batches_for, stored
+from shoplens.llm.common import byte_texts, on_files, read_documents, small_batches_for, stored, without_rows
 from shoplens.llm.components import connected_components
 
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -208,11 +208,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` without the near copies: of each group the row with the
-    smallest id stays.  Rows without an id stay."""
-    groups = near_copies(docs, id_col, text_col, shingle_words, radius)
-    dropped = groups.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near copies and all its columns:
+    the row with the smallest id.  Rows without an id come last, and among rows
+    with equal ids the first by file and row number stays."""
+    docs = on_files(docs)
+    file = docs.metadataColumn("_metadata")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                     file["file_path"].alias("file"), file["row_index"].alias("row"))
+    groups = near_copies(docs.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text", shingle_words, radius)
+    return without_rows(docs, groups.filter(F.col("id") != F.col("component_id")).select("id.file", "id.row"))
 
 
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:

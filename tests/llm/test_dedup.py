@@ -108,7 +108,7 @@ def test_near_copies(spark, odd_docs, tmp_path):
     assert sorted((str(r.id), r.fingerprint % (1 << 64), r.component_id) for r in found) == expected
     left = simhash.drop_near_copies(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == {None} | {min(x for x in v if x is not None) for v in least.values()}
+    assert sorted(r.doc_id for r in left.collect()) == sorted(min(x for x in v if x is not None) for v in least.values())
 
 
 def test_connected_components(spark):
