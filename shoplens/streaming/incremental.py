@@ -1,31 +1,23 @@
 """Streaming jobs that keep sessions, session metrics and the daily P&L current.
 
-Raw rows are read with Structured Streaming file sources in arrival order.
-Each micro-batch, in ``foreachBatch``:
-
-1. lands its rows in a history table partitioned by the key they affect
-   (user bucket or date) and by batch id.  A batch that Spark replays after
-   a failure overwrites its own landing partitions, so rows are never
-   counted twice, and progress is kept in the query's checkpoint;
-2. recomputes the result for exactly the keys the batch touched, from the
-   whole landed history of those keys, with the same operators as the batch
-   jobs, so a late row can merge, split or renumber earlier sessions or
-   update an old date;
-3. overwrites only those partitions of the maintained table (dynamic
-   partition overwrite), so sessions that disappear in a merge are removed.
-
-After all input is processed the maintained table equals the batch result.
-Users are spread over ``buckets`` hash buckets; the anonymous (NULL) user
-has a bucket of its own.  The bucket count bounds how much a batch rewrites:
-a batch touching few users recomputes few buckets.
+Raw rows are read with Structured Streaming file sources in arrival order, and
+each micro-batch recomputes, with the operators of the batch jobs, what its rows
+can change: a late row can merge, split or renumber earlier sessions or update
+an old date.  After all input is processed the maintained table equals the batch
+result.
+
+The session tables are kept in versions (:mod:`shoplens.streaming.versions`): a
+batch adds the new rows of the users it touches and copies nobody else's.  The
+daily P&L is kept by calendar month, from landed rows partitioned by month and
+batch.  A batch that Spark replays after a failure overwrites only what it wrote
+itself, so rows are never counted twice.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import finance, sessions
@@ -33,10 +25,7 @@ from shoplens.session import apply_required_conf, run_folder, shared_dir
 from shoplens.sources.readers import conform
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.staging import stage_events, stage_marketing, stage_order_items, stage_orders
-
-#: Hash buckets of users in the maintained session tables.
-DEFAULT_USER_BUCKETS = 64
-ANONYMOUS_BUCKET = -1
+from shoplens.streaming.versions import USER, VersionedTable, user_keys
 
 
 def stream_path(location: str, name: str) -> str:
@@ -46,11 +35,6 @@ def stream_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parque[t]"
 
 
-def user_bucket(user_id: Column, buckets: int) -> Column:
-    return F.when(user_id.isNull(), F.lit(ANONYMOUS_BUCKET)).otherwise(
-        F.pmod(F.xxhash64(user_id), F.lit(buckets))).cast("int")
-
-
 def _read_stream(spark: SparkSession, path: str, raw_name: str,
                  max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[raw_name])
@@ -69,41 +53,6 @@ def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str) -> Non
      .partitionBy(partition_col).parquet(path))
 
 
-def _prepared(spark: SparkSession, state_dir: str, batch_id: int, schema) -> DataFrame | None:
-    """New partitions that an interrupted run of this batch had written in full."""
-    path = f"{state_dir}/prepared/{batch_id}"
-    try:
-        complete = not spark.read.schema("id long").parquet(f"{path}/complete").isEmpty()
-    except AnalysisException:
-        return None
-    return spark.read.schema(schema).parquet(f"{path}/rows") if complete else None
-
-
-def _replace_partitions(rows: DataFrame, state_dir: str, batch_id: int, out: str,
-                        partition_cols: list[str]) -> None:
-    """Swap partitions of ``out`` for ``rows``, which may be read from them.
-
-    Replacing a partition first removes it, so the new rows are written beside
-    the table and marked complete before.  A batch that was stopped in between
-    is run again by Spark and continues from these rows."""
-    spark, path = rows.sparkSession, f"{state_dir}/prepared/{batch_id}"
-    rows.write.mode("overwrite").parquet(f"{path}/rows")
-    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{path}/complete")
-    _swap(spark.read.schema(rows.schema).parquet(f"{path}/rows"), out, partition_cols)
-
-
-def _swap(rows: DataFrame, out: str, partition_cols: list[str]) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(out))
-
-
-def _landed(spark: SparkSession, path: str, rows: DataFrame, key: str, values: list) -> DataFrame:
-    """Landed history of the given keys.  The schema comes from the batch
-    rows, so a history that has not received rows yet reads as empty."""
-    return (spark.read.schema(rows.schema).parquet(path)
-            .filter(F.col(key).isin(values)).drop(key, "batch_id"))
-
-
 def _run(stream: DataFrame, process, state_dir: str) -> None:
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -112,196 +61,100 @@ def _run(stream: DataFrame, process, state_dir: str) -> None:
     query.awaitTermination()
 
 
-#: Period partition of events without a time; they sort before every event.
-UNTIMED_PERIOD = "1900-01-01"
-
-#: Defaults of the maintained sessions table: user buckets and the calendar
-#: period (``"year"`` or ``"month"``) of its time partitions.  More buckets
-#: and shorter periods make each micro-batch rewrite less, at the price of
-#: more, smaller files.
-SESSION_TABLE_BUCKETS, SESSION_TABLE_PERIOD = 16, "year"
-
-
-def _event_period(time: Column, period: str) -> Column:
-    return F.coalesce(F.trunc(F.to_date(time), period), F.lit(UNTIMED_PERIOD).cast("date"))
-
-
-def _user_keys(user_id: Column) -> dict[str, Column]:
-    # Non-NULL join keys for the user, the anonymous user included.
-    return {"_ukey": F.coalesce(user_id, F.lit(-(2 ** 63))), "_anon": user_id.isNull()}
+#: What sessionization needs of an event, by its name in the labelled table.
+_EVENT_COLUMNS = {"event_id": "id", "event_time": "created_at"} | {
+    c: c for c in ("user_id", "event_type", "uri", "traffic_source", "browser", "state", "city")}
 
 
 def stream_sessionize(spark: SparkSession, events_path: str, state_dir: str,
-                      buckets: int = SESSION_TABLE_BUCKETS, period: str = SESSION_TABLE_PERIOD,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a sessionized copy of the web events current; return it.
 
-    The maintained table is partitioned by (user bucket, event period).  For
-    each user in a micro-batch, only the suffix of the user's history that
-    the new events can change is recomputed: from the last stored event
-    before the earliest new one (the "cut"), whose stored session number
-    the recomputed sessions continue from.  Late events therefore rewrite
-    only the periods from the cut onward of the buckets they touch.
+    For each user in a micro-batch, only the part of the user's history that
+    the new events can change is recomputed: from the last stored event before
+    the earliest new one (the "cut"), whose stored session number the
+    recomputed sessions continue from.
 
-    ``state_dir`` holds the landed events, the maintained table and the
-    stream checkpoint; rerunning with the same ``state_dir`` resumes.
+    ``state_dir`` holds the maintained table and the stream checkpoint;
+    rerunning with the same ``state_dir`` resumes.
     """
-    landed, out = f"{state_dir}/landed_events", f"{state_dir}/sessionized"
     events = stage_events(_read_stream(spark, events_path, "web_events", max_files_per_trigger))
-    out_schema = (
-        sessions.sessionize(events.limit(0)).withColumns({
-            "user_bucket": F.lit(0), "event_period": F.lit(None).cast("date")}).schema
-    )
-    user = ["user_bucket", "_ukey", "_anon"]
     order = F.struct("event_time", "event_id")
-
-    table_parts = ["user_bucket", "event_period"]
+    table = VersionedTable(spark, f"{state_dir}/sessionized", sessions.sessionize(events.limit(0)).schema, order)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ready = _prepared(spark, state_dir, batch_id, out_schema)
-        if ready is not None:
-            _swap(ready, out, table_parts)
-            return
-        rows = batch.withColumns({
-            "user_bucket": user_bucket(F.col("user_id"), buckets),
-            "event_period": _event_period(F.col("created_at"), period),
-            "batch_id": F.lit(batch_id),
-        })
-        touched = [r[0] for r in rows.select("user_bucket").distinct().collect()]
-        if not touched:
-            return
-        _land(rows, landed, ["user_bucket", "event_period", "batch_id"])
-
+        new = batch.select(*[F.col(raw).alias(name) for name, raw in _EVENT_COLUMNS.items()])
         # Earliest new event of every touched user.
-        starts = rows.withColumns(_user_keys(F.col("user_id"))).groupBy(*user).agg(
-            F.min(F.struct(F.col("created_at").alias("event_time"), F.col("id").alias("event_id")))
-            .alias("_t0"))
-        stored = (spark.read.schema(out_schema).parquet(out)
-                  .filter(F.col("user_bucket").isin(touched))
-                  .withColumns(_user_keys(F.col("user_id"))))
+        starts = new.withColumns(user_keys()).groupBy(*USER).agg(F.min(order).alias("_t0")).checkpoint(eager=True)
+        if starts.isEmpty():
+            return
+        stored = table.read(before=batch_id, users=starts).withColumns(user_keys())
         # The cut: the user's last stored event before the earliest new one.
-        before = stored.join(starts, user).filter(order < F.col("_t0"))
-        cut_key = before.groupBy(*user).agg(F.max(order).alias("_cut"))
         # Copies of the cut event share its number, except untimed copies,
         # which each open a session; numbering resumes from the first copy.
-        cuts = (before.join(cut_key, user).filter(order == F.col("_cut"))
-                .groupBy(*user, "_cut").agg(F.min("user_session_number").alias("_cut_number"),
-                                            F.max("is_new_session").alias("_cut_flag")))
-        froms = starts.join(cuts, user, "left").select(
-            *user,
-            F.coalesce(F.col("_cut"), F.col("_t0")).alias("_from"),
-            F.coalesce(F.col("_cut_number") - 1, F.lit(0).cast("long")).alias("_offset"),
-            F.col("_cut").isNotNull().alias("_has_cut"),
-            F.col("_cut_flag"),
-        ).withColumn("_from_period", _event_period(F.col("_from.event_time"), period))
-        froms = froms.checkpoint(eager=True)
-        scope = {r[0]: r[1] for r in froms.groupBy("user_bucket")
-                 .agg(F.min("_from_period")).collect()}
-        in_scope = None
-        for bucket, start in scope.items():
-            cond = (F.col("user_bucket") == bucket) & (F.col("event_period") >= F.lit(start))
-            in_scope = cond if in_scope is None else in_scope | cond
-
-        # Stored rows that stay: untouched users, and touched users before the cut.
-        kept = (stored.filter(in_scope).join(froms.select(*user, "_from"), user, "left")
-                .filter(F.col("_from").isNull() | (order < F.col("_from")))
-                .select(*out_schema.fieldNames()))
-        # Landed events from each touched user's cut onward, sessionized again.
-        history = (spark.read.schema(rows.schema).parquet(landed).filter(in_scope)
-                   .withColumns(_user_keys(F.col("user_id")))
-                   .join(froms, user)
-                   .filter(F.struct(F.col("created_at").alias("event_time"),
-                                    F.col("id").alias("event_id")) >= F.col("_from"))
-                   .select(*events.columns))
-        relabelled = sessions.sessionize(history).withColumns(_user_keys(F.col("user_id"))).withColumn(
-            "user_bucket", user_bucket(F.col("user_id"), buckets)).join(froms, user)
+        cuts = (stored.join(starts, USER).filter(order < F.col("_t0"))
+                .groupBy(*USER, order.alias("_cut"))
+                .agg(F.min("user_session_number").alias("number"), F.max("is_new_session").alias("flag"))
+                .groupBy(*USER).agg(F.max(F.struct("_cut", "number", "flag")).alias("_last")))
+        froms = starts.join(cuts, USER, "left").select(
+            *USER,
+            F.coalesce("_last._cut", "_t0").alias("since"),
+            F.coalesce(F.col("_last.number") - 1, F.lit(0).cast("long")).alias("_offset"),
+            F.col("_last.flag").alias("_cut_flag"),
+        ).checkpoint(eager=True)
+        # Each touched user's events from the cut onward, sessionized again.
+        changing = stored.join(froms, USER).filter(order >= F.col("since")).select(*_EVENT_COLUMNS)
+        history = changing.unionByName(new).withColumnsRenamed(_EVENT_COLUMNS)
+        relabelled = sessions.sessionize(history).withColumns(user_keys()).join(froms, USER)
         number = F.col("user_session_number") + F.col("_offset")
-        first_of_cut = F.col("_has_cut") & (order == F.col("_from")) & (F.col("is_new_session") == 1)
-        recomputed = relabelled.select(
-            F.concat(F.col("user_id").cast("string"), F.lit("-"), number.cast("string")).alias("session_id"),
-            "user_id", number.alias("user_session_number"),
-            "event_id", "event_time", "event_type", "uri", "traffic_source", "browser", "state", "city",
-            F.when(first_of_cut, F.col("_cut_flag")).otherwise(F.col("is_new_session"))
-            .cast("int").alias("is_new_session"),
-            "user_bucket", _event_period(F.col("event_time"), period).alias("event_period"),
-        )
-        _replace_partitions(kept.unionByName(recomputed), state_dir, batch_id, out, table_parts)
-
-    shared_dir(spark)
-    # An empty table to start from; an existing one (a restart) is kept.
-    (spark.createDataFrame([], out_schema).write.mode("ignore")
-     .partitionBy("user_bucket", "event_period").parquet(out))
+        first_of_cut = F.col("_cut_flag").isNotNull() & (order == F.col("since")) & (F.col("is_new_session") == 1)
+        recomputed = relabelled.withColumns({
+            "session_id": F.concat(F.col("user_id").cast("string"), F.lit("-"), number.cast("string")),
+            "user_session_number": number,
+            "is_new_session": F.when(first_of_cut, F.col("_cut_flag")).otherwise(F.col("is_new_session")).cast("int"),
+        })
+        table.add(batch_id, recomputed, froms)
+
     _run(events, process, state_dir)
-    return spark.read.schema(out_schema).parquet(out).select(*sessions.SESSIONIZED_COLUMNS)
+    return table.read().select(*sessions.SESSIONIZED_COLUMNS)
 
 
-def stream_session_metrics(spark: SparkSession, events_path: str, items_path: str,
-                           state_dir: str, buckets: int = DEFAULT_USER_BUCKETS,
+def stream_session_metrics(spark: SparkSession, events_path: str, items_path: str, state_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-session funnel and revenue metrics current as events and
     order items arrive; return the maintained table.
 
     A micro-batch recomputes the sessions of the users it brings events or
-    items for, from their landed history, and rewrites their user buckets
-    with the other users' rows copied unchanged.
+    items for, from all their events and items so far.
     """
-    landed_events, landed_items = f"{state_dir}/landed_events", f"{state_dir}/landed_items"
-    out = f"{state_dir}/session_metrics"
-    events = stage_events(_read_stream(spark, events_path, "web_events", max_files_per_trigger))
-    items = stage_order_items(_read_stream(spark, items_path, "order_items", max_files_per_trigger))
-    event_cols, item_cols = events.columns, items.columns
-    out_schema = sessions.session_metrics(sessions.sessionize(events.limit(0)), items.limit(0)) \
-        .withColumn("user_bucket", F.lit(0)).schema
-    tagged = (
-        events.select(F.lit("event").alias("_kind"), F.struct(*event_cols).alias("_event"),
-                      F.lit(None).cast(items.select(F.struct(*item_cols)).schema[0].dataType).alias("_item"))
-        .unionByName(
-            items.select(F.lit("item").alias("_kind"),
-                         F.lit(None).cast(events.select(F.struct(*event_cols)).schema[0].dataType)
-                         .alias("_event"),
-                         F.struct(*item_cols).alias("_item")))
-    )
-    user = ["user_bucket", "_ukey", "_anon"]
+    streams = {
+        "event": stage_events(_read_stream(spark, events_path, "web_events", max_files_per_trigger)),
+        "item": stage_order_items(_read_stream(spark, items_path, "order_items", max_files_per_trigger)),
+    }
+    held = {kind: VersionedTable(spark, f"{state_dir}/{kind}s", stream.schema) for kind, stream in streams.items()}
+    schema = sessions.session_metrics(sessions.sessionize(streams["event"].limit(0)), streams["item"].limit(0)).schema
+    table = VersionedTable(spark, f"{state_dir}/session_metrics", schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ready = _prepared(spark, state_dir, batch_id, out_schema)
-        if ready is not None:
-            _swap(ready, out, ["user_bucket"])
-            return
-        new_events = batch.filter(F.col("_kind") == "event").select("_event.*").withColumns({
-            "user_bucket": user_bucket(F.col("user_id"), buckets), "batch_id": F.lit(batch_id)})
-        new_items = batch.filter((F.col("_kind") == "item") & F.col("_item.user_id").isNotNull()) \
-            .select("_item.*").withColumns({
-                "user_bucket": user_bucket(F.col("user_id"), buckets), "batch_id": F.lit(batch_id)})
-        touched = [r[0] for r in new_events.select("user_bucket")
-                   .union(new_items.select("user_bucket")).distinct().collect()]
-        if not touched:
+        new = {kind: batch.filter(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in streams}
+        new["item"] = new["item"].filter("user_id is not null")
+        users = (new["event"].select("user_id").union(new["item"].select("user_id"))
+                 .select(*[c.alias(name) for name, c in user_keys().items()]).distinct().checkpoint(eager=True))
+        if users.isEmpty():
             return
-        _land(new_events, landed_events, ["user_bucket", "batch_id"])
-        _land(new_items, landed_items, ["user_bucket", "batch_id"])
-        users = (new_events.select("user_bucket", "user_id").union(new_items.select("user_bucket", "user_id"))
-                 .withColumns(_user_keys(F.col("user_id"))).select(*user).distinct()
-                 .checkpoint(eager=True))
-
-        def of_touched_users(df: DataFrame) -> DataFrame:
-            keyed = df.withColumns(_user_keys(F.col("user_id"))).withColumn(
-                "user_bucket", user_bucket(F.col("user_id"), buckets))
-            return keyed.join(users, user, "left_semi").drop("_ukey", "_anon", "user_bucket")
-
-        history = of_touched_users(_landed(spark, landed_events, new_events, "user_bucket", touched))
-        bought = of_touched_users(_landed(spark, landed_items, new_items, "user_bucket", touched))
-        recomputed = sessions.session_metrics(sessions.sessionize(history), bought).withColumn(
-            "user_bucket", user_bucket(F.col("user_id"), buckets))
-        kept = (spark.read.schema(out_schema).parquet(out).filter(F.col("user_bucket").isin(touched))
-                .withColumns(_user_keys(F.col("user_id")))
-                .join(users, user, "left_anti").drop("_ukey", "_anon"))
-        _replace_partitions(kept.unionByName(recomputed), state_dir, batch_id, out, ["user_bucket"])
-
-    shared_dir(spark)
-    # An empty table to start from; an existing one (a restart) is kept.
-    spark.createDataFrame([], out_schema).write.mode("ignore").partitionBy("user_bucket").parquet(out)
-    _run(tagged, process, state_dir)
-    return spark.read.schema(out_schema).parquet(out).drop("user_bucket")
+        events, items = (held[kind].read(before=batch_id, users=users).unionByName(new[kind]) for kind in streams)
+        table.add(batch_id, sessions.session_metrics(sessions.sessionize(events), items), users)
+        for kind, rows in new.items():
+            held[kind].add(batch_id, rows)
+
+    _run(_tagged(streams), process, state_dir)
+    return table.read()
+
+
+def _tagged(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream of all rows, each in the column named after its kind."""
+    rows = [stream.select(F.struct(*stream.columns).alias(kind)) for kind, stream in streams.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
 
 
 def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orders_path: str,
@@ -319,13 +172,11 @@ def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orde
         "spend": stage_marketing(_read_stream(spark, spend_path, "marketing_spend", max_files_per_trigger)),
         "order": stage_orders(_read_stream(spark, orders_path, "shop_orders", max_files_per_trigger)),
     }
-    rows = {kind: stream.select(F.struct(*stream.columns).alias(kind)) for kind, stream in streams.items()}
-    tagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows.values())
     month = {"item": F.to_date("created_at"), "spend": F.col("date"), "order": F.to_date("created_at")}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = {kind: batch.filter(F.col(kind).isNotNull()).select(f"{kind}.*").withColumns(
-            {"month": F.trunc(month[kind], "month"), "batch_id": F.lit(batch_id)}) for kind in rows}
+            {"month": F.trunc(month[kind], "month"), "batch_id": F.lit(batch_id)}) for kind in streams}
         for kind, arrived in new.items():
             _land(arrived, landed[kind], ["month", "batch_id"])
         held = {kind: spark.read.schema(arrived.schema).parquet(landed[kind]) for kind, arrived in new.items()}
@@ -344,7 +195,7 @@ def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orde
     schema = empty.withColumn("month", F.trunc("date", "month")).schema
     # An empty table to start from; an existing one (a restart) is kept.
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy("month").parquet(out)
-    _run(tagged, process, state_dir)
+    _run(_tagged(streams), process, state_dir)
     return spark.read.schema(schema).parquet(out).select(*finance.PNL_COLUMNS)
 
 
@@ -382,5 +233,4 @@ __all__ = [
     "stream_path",
     "stream_session_metrics",
     "stream_sessionize",
-    "user_bucket",
 ]

@@ -7,13 +7,12 @@ import shutil
 import tempfile
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import finance, sessions
 from shoplens.plans.tables import load_shop_tables
-from shoplens.streaming import incremental
+from shoplens.streaming import incremental, versions
 from tests.compare import rows_equal
 
 
@@ -40,16 +39,16 @@ def workdir():
         yield d
 
 
-@pytest.mark.parametrize("period", ["year", "month"])
-def test_stream_sessionize_restart_and_late_rows(spark, odd, workdir, period):
+@pytest.mark.parametrize("whole_every", [2, 16])
+def test_stream_sessionize_restart_and_late_rows(spark, odd, workdir, monkeypatch, whole_every):
+    monkeypatch.setattr(versions, "WHOLE_EVERY", whole_every)
     raw = spark.read.parquet(f"{odd}/web_events.parquet")
     parts = _arrivals(raw, 4, f"{workdir}/parts")
     inbox, state = f"{workdir}/inbox/web_events.parquet", f"{workdir}/state"
     _feed(spark, parts[:2], inbox)
-    incremental.stream_sessionize(spark, inbox, state, buckets=4, period=period, max_files_per_trigger=1)
+    incremental.stream_sessionize(spark, inbox, state, max_files_per_trigger=1)
     _feed(spark, parts[2:], inbox)
-    result = incremental.stream_sessionize(spark, inbox, state, buckets=4, period=period,
-                                           max_files_per_trigger=1)
+    result = incremental.stream_sessionize(spark, inbox, state, max_files_per_trigger=1)
     expected = sessions.sessionize(load_shop_tables(spark, odd).events)
     assert rows_equal(result, expected)
 
@@ -63,35 +62,48 @@ def test_stream_session_metrics_restart(spark, odd, workdir):
     it_parts = _arrivals(items, 3, f"{workdir}/it")
     _feed(spark, ev_parts[:1] + [], ev_in)
     _feed(spark, it_parts[:2], it_in)
-    incremental.stream_session_metrics(spark, ev_in, it_in, state, buckets=8, max_files_per_trigger=1)
+    incremental.stream_session_metrics(spark, ev_in, it_in, state, max_files_per_trigger=1)
     _feed(spark, ev_parts[1:], ev_in)
     _feed(spark, it_parts[2:], it_in)
-    result = incremental.stream_session_metrics(spark, ev_in, it_in, state, buckets=8,
-                                                max_files_per_trigger=1)
+    result = incremental.stream_session_metrics(spark, ev_in, it_in, state, max_files_per_trigger=1)
     t = load_shop_tables(spark, odd)
     expected = sessions.session_metrics(sessions.sessionize(t.events), t.items)
     assert rows_equal(result.select(*expected.columns), expected)
 
 
-def _drop_last_commit(state: str, table: str) -> None:
-    """Put the state where a stop leaves it while a partition is being replaced."""
+def _stop_while_writing(state: str, table: str, part: str) -> None:
+    """Put the state where a stop leaves it while the last batch writes ``part``
+    of its version."""
     commits = sorted((p for p in Path(state, "checkpoint", "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
     for path in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
         path.unlink(missing_ok=True)
-    rows = pq.read_table(f"{state}/prepared/{commits[-1].name}/rows", columns=["user_bucket"])
-    shutil.rmtree(f"{state}/{table}/user_bucket={rows['user_bucket'][0]}")
+    shutil.rmtree(f"{state}/{table}/{part}/version={commits[-1].name}")
 
 
-def test_stream_sessionize_stopped_while_replacing(spark, odd, workdir):
+@pytest.mark.parametrize("part", ["rows", "replaced"])
+def test_stream_sessionize_stopped_while_writing(spark, odd, workdir, part):
     parts = _arrivals(spark.read.parquet(f"{odd}/web_events.parquet"), 2, f"{workdir}/parts")
     inbox, state = f"{workdir}/inbox/web_events.parquet", f"{workdir}/state"
     _feed(spark, parts, inbox)
-    incremental.stream_sessionize(spark, inbox, state, buckets=4, max_files_per_trigger=1)
-    _drop_last_commit(state, "sessionized")
-    result = incremental.stream_sessionize(spark, inbox, state, buckets=4, max_files_per_trigger=1)
+    incremental.stream_sessionize(spark, inbox, state, max_files_per_trigger=1)
+    _stop_while_writing(state, "sessionized", part)
+    result = incremental.stream_sessionize(spark, inbox, state, max_files_per_trigger=1)
     assert rows_equal(result, sessions.sessionize(load_shop_tables(spark, odd).events))
 
 
+def test_small_late_batch_writes_little(spark, odd, workdir):
+    """Late events of a few users leave everyone else's rows alone."""
+    raw = spark.read.parquet(f"{odd}/web_events.parquet")
+    late = F.coalesce((F.pmod("user_id", F.lit(50)) == 0) & (F.pmod("id", F.lit(2)) == 0), F.lit(False))
+    inbox, state = f"{workdir}/inbox/web_events.parquet", f"{workdir}/state"
+    for arriving in (raw.filter(~late), raw.filter(late)):
+        arriving.coalesce(1).write.mode("append").parquet(inbox)
+        result = incremental.stream_sessionize(spark, inbox, state)
+    assert rows_equal(result, sessions.sessionize(load_shop_tables(spark, odd).events))
+    written = [spark.read.parquet(f"{state}/sessionized/rows/version={n}").count() for n in (0, 1)]
+    assert 0 < written[1] < 0.1 * written[0]
+
+
 def test_stream_daily_pnl_restart(spark, odd, workdir):
     """Orders arrive after their items, and nothing else arrives with the last ones."""
     t = load_shop_tables(spark, odd)
