@@ -21,11 +21,9 @@ from shoplens.llm.common import byte_texts, read_documents, small_batches, small
 
 #: What ends a unit.
 BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[ \t\r]*\n")}
-#: Shorter units (headings, greetings, list items) recur in independent texts.
-MIN_WORDS = 20
 
 
-def units(text: str, unit: str = "line", min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
+def units(text: str, unit: str = "line", min_words: int = 1) -> Iterator[tuple[int, int, bytes]]:
     """Start and length in characters and the digest of each unit with at least
     ``min_words`` words.  Case and the amount of white space do not count."""
     start = 0
@@ -38,10 +36,11 @@ def units(text: str, unit: str = "line", min_words: int = MIN_WORDS) -> Iterator
 
 
 def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   unit: str = "line", min_words: int = MIN_WORDS) -> DataFrame:
+                   unit: str = "line", min_words: int = 1) -> DataFrame:
     """One row for each unit to remove: ``id``, ``start`` and ``length`` in
     characters of the original text, and ``first_id`` and ``first_start`` of the
-    occurrence that stays.
+    occurrence that stays.  Every unit with a word counts, unless ``min_words``
+    asks for more.
 
     NULL and empty texts have no units.  Rows with equal ids count as one
     document: a unit at the same offset in both is the same occurrence.  Rows
@@ -82,7 +81,7 @@ def remove_units(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", te
 
 
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of at least 20 words that stands in an earlier document or
-    earlier in its own: where it is and where it occurred first."""
+    """Every line with a word that stands in an earlier document or earlier in
+    its own: where it is and where it occurred first."""
     found = repeated_units(read_documents(spark, folder))
     return found.select(F.col("id").alias("doc_id"), "start", "length", F.col("first_id").alias("first_doc_id"), "first_start")

@@ -145,6 +145,14 @@ def test_repeated_lines(spark, odd_docs, tmp_path, unit):
     assert {r.doc_id: r.text or "" for r in line_dedup.remove_units(docs, found).collect()} == left
 
 
+def test_short_lines_repeat_too(spark, tmp_path):
+    """Lines of one and two words; blank lines are not repeats."""
+    texts = [(1, "Read more\n\nfirst"), (2, "second\n\nread  more"), (3, "first\n \nthird")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = line_dedup.find_repeated_lines(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [(2, 8, 10, 1, 0), (3, 0, 5, 1, 11)]
+
+
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh", "éa"])
 def test_repeated_strings(spark, odd_docs, tmp_path, alphabet):
     """Short strings over a small alphabet, so that matches begin and end everywhere."""
