@@ -16,8 +16,9 @@ single run is done: nothing in it repeats.
 *Long ties.*  A run carries a rank, a hash of all its bytes.  Runs of equal rank
 tie in full: all their suffixes repeat, however long the common text is, without
 comparing any of it.  Only buckets with runs of different ranks remain.  One run
-of each rank goes on to the next, finer cover, where runs are shorter, and at
-last each suffix is its own run.
+of each rank goes on to the next, finer cover, where runs are shorter.  At last
+a run holds one suffix, or several equal ones where a single byte repeats; its
+rank is then the hash of their string alone, so runs of any size tie.
 
 Runs meet by hash joins and sums that combine before the shuffle, so a passage
 that a third of all documents share does not land in one task.
@@ -113,7 +114,8 @@ def runs(texts: list[bytes], cover: int, length: int = LENGTH) -> tuple[np.ndarr
     begin = np.repeat(firsts, pieces) + number * length
     text, last = np.repeat(text, pieces), np.minimum(np.repeat(last, pieces), begin + length)
     count = last - begin
-    rank = (whole[begin] * np.uint64(3) + whole[last - 1]) * _MIX + count.astype(np.uint64)
+    rank = whole[begin] if cover == length else (
+        (whole[begin] * np.uint64(3) + whole[last - 1]) * _MIX + count.astype(np.uint64))
     bucket = samples[begin]
     # Where a cover sample comes again within its run, the text is periodic and
     # the run may repeat itself.  Such stretches are listed twice, as ties.

@@ -180,6 +180,14 @@ def test_repeated_strings(spark, odd_docs, tmp_path, alphabet):
     assert sorted((str(r.id), r.n_bytes, len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in found) == sorted(expected)
 
 
+def test_stretches_of_one_byte(spark):
+    """Rules of dashes and padding of any length repeat themselves and each other."""
+    texts = ["-" * 400, "-" * 401, "=" * 800, "_" * 1200, "." * 100_000, "one" + "#" * 800, "two" + "#" * 400 + " end", "*" * 400]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = substring_dedup.remove_repeated_strings(docs).collect()
+    assert [bytes(r.kept) for r in sorted(found)] == [b"", b"", b"", b"", b"", b"one", b"two end", b"*" * 400]
+
+
 def test_empty_tables(spark, tmp_path):
     docs = written(spark, tmp_path, [])
     assert exact_dedup.exact_copies(docs).count() == 0
