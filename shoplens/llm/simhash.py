@@ -6,7 +6,9 @@ differ in few bits.
 
 Candidates.  The 64 bits are cut into ``radius + 2`` blocks.  Fingerprints at
 most ``radius`` bits apart agree in at least two blocks, so comparing only
-those that share some pair of blocks finds every link.
+those that share some pair of blocks finds every link.  Many variants of one
+template can share a pair of blocks; such a bucket is cut into chunks, and each
+two chunks are compared in a task of their own.
 
 Comparison.  Within such a bucket the fingerprints are stored as vertical bit
 planes: one 64-bit word holds the same bit of 64 fingerprints.  A fingerprint
@@ -32,6 +34,8 @@ from shoplens.llm.components import connected_components
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Pairs of a fingerprint and a word of 64 others that are compared at a time.
 CHUNK = 1 << 17
+#: Fingerprints that one task holds and compares with each other, about.
+LARGEST = 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -153,29 +157,50 @@ def link_buckets(marks: np.ndarray, buckets: np.ndarray, radius: int) -> tuple[n
     return marks[moved], marks[labels[moved]]
 
 
-def near_links(marks: DataFrame, radius: int = 4) -> DataFrame:
+def dealt_buckets(marks: DataFrame, radius: int = 4, largest: int = LARGEST) -> DataFrame:
+    """The fingerprints of each bucket (``pair``, ``part``, ``chunks``) together
+    and in one partition.
+
+    A bucket of more than ``largest`` fingerprints is cut into chunks of half
+    that size.  Each two chunks make a bucket, so any two fingerprints still meet."""
+    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(
+        F.lit(m - (1 << 64) if m >> 63 else m).cast("long")).alias("part")) for i, m in enumerate(_masks(radius))]))
+    rows = marks.select("fingerprint", keys.alias("key")).select("key.pair", "key.part", "fingerprint")
+    large = stored(rows.groupBy("pair", "part").count().filter(F.col("count") > largest)
+                   .select("pair", "part", F.ceil(F.col("count") / (largest // 2)).alias("n")), "large")
+    tasks = large.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0]
+    bucket = ["pair", "part", "chunks"]
+    if not tasks:
+        whole = rows.select("pair", "part", F.lit(0).cast("long").alias("chunks"), "fingerprint")
+        return whole.repartition("pair", "part").sortWithinPartitions(*bucket)
+    split = rows.join(large, ["pair", "part"], "left").withColumn("own", F.pmod(F.xxhash64("fingerprint"), "n"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), lambda c: c != F.col("own"))
+    chunks = F.transform(others, lambda c: F.least(c, "own") * F.col("n") + F.greatest(c, "own"))
+    # With a number given, Spark does not merge partitions that are small but take long.
+    partitions = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")) + tasks
+    return (split.select("pair", "part", F.explode(F.coalesce(chunks, F.array(F.lit(0).cast("long")))).alias("chunks"), "fingerprint")
+            .repartition(partitions, *bucket).sortWithinPartitions(*bucket))
+
+
+def near_links(marks: DataFrame, radius: int = 4, largest: int = LARGEST) -> DataFrame:
     """Links (``a``, ``b``) between different fingerprints that connect all
     those at most ``radius`` bits apart.  ``marks`` has the distinct column
     ``fingerprint``."""
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(
-        F.lit(m - (1 << 64) if m >> 63 else m).cast("long")).alias("part")) for i, m in enumerate(_masks(radius))]))
-    dealt = (marks.select("fingerprint", keys.alias("key")).select("key.pair", "key.part", "fingerprint")
-             .repartition("pair", "part").sortWithinPartitions("pair", "part"))
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def links(rows: np.ndarray) -> pa.RecordBatch:
-            bucket = np.cumsum(np.append(0, (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])))
-            a, b = link_buckets(np.ascontiguousarray(rows[2]).view(np.uint64), bucket, radius)
+            bucket = np.cumsum(np.append(0, (rows[:3, 1:] != rows[:3, :-1]).any(0)))
+            a, b = link_buckets(np.ascontiguousarray(rows[3]).view(np.uint64), bucket, radius)
             return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             new = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
-            tail = (new[0] == new[0, -1]) & (new[1] == new[1, -1])
-            if tail.all() and held and (held[-1][:2, -1] == new[:2, 0]).all():
+            tail = (new[:3] == new[:3, -1:]).all(0)
+            if tail.all() and held and (held[-1][:3, -1] == new[:3, 0]).all():
                 held.append(new)  # a bucket may span many batches
                 continue
             cut = len(tail) - int(tail.sum())
@@ -184,7 +209,7 @@ def near_links(marks: DataFrame, radius: int = 4) -> DataFrame:
         if held:
             yield links(np.concatenate(held, axis=1))
 
-    return dealt.mapInArrow(link, "a long, b long")
+    return dealt_buckets(marks, radius, largest).mapInArrow(link, "a long, b long")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

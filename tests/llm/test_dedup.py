@@ -91,6 +91,21 @@ def test_bit_sliced_links(radius):
     assert found == components(range(len(marks)), true)
 
 
+def test_large_buckets_are_split(spark):
+    """Variants of one template: no task gets them all, and no link is lost."""
+    rng = random.Random(8)
+    centre = rng.getrandbits(62)
+    marks = sorted({centre ^ sum(1 << b for b in rng.sample(range(20), rng.randint(0, 9))) for _ in range(500)}
+                   | {rng.getrandbits(62) for _ in range(50)})
+    docs = spark.createDataFrame([(m,) for m in marks], "fingerprint long")
+    dealt = simhash.dealt_buckets(docs, radius=1, largest=100)
+    sizes = dealt.groupBy("pair", "part", "chunks").count()
+    assert sizes.agg(F.max("count")).first()[0] < 150
+    links = simhash.near_links(docs, radius=1, largest=100).collect()
+    true = [(a, b) for a, b in combinations(marks, 2) if (a ^ b).bit_count() <= 1]
+    assert components(marks, [tuple(r) for r in links]) == components(marks, true)
+
+
 def test_near_copies(spark, odd_docs, tmp_path):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
