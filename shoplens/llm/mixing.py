@@ -56,7 +56,7 @@ def leaf_budgets(leaves: DataFrame, path: list[str], weights: Mapping[tuple[str,
     for depth in range(1, len(path) + 1):
         parent, node = path[:depth - 1], path[:depth]
         nodes = (level.groupBy(*node).agg((F.sum("tokens") * max_epochs).alias("room"), F.first("budget").alias("given"))
-                 .withColumn("weight", _weight(weights, node)).filter("weight > 0 and room > 0"))
+                 .withColumn("weight", _weight(weights, node)).filter("weight > 0"))
         family = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
         filling = family.orderBy(F.col("room") / F.col("weight"), *node)
         nodes = (nodes
@@ -81,7 +81,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
 
     Returns the columns of ``docs``, and ``epoch_col`` (0 for a document's first
     copy) unless it is None.  NULL nodes count as one node named "".  Texts
-    without words weigh nothing and are taken with the pass they fall into.
+    without words weigh nothing and are taken with the pass they fall into; a leaf
+    that has no others gives each of them once.
     Equal rows share their place in the order, so a prefix holds all or none.
     """
     path = [f"level_{i}" for i in range(len(levels))]
@@ -96,7 +97,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     total = F.lit(float((leaves.agg(F.sum("tokens")).first()[0] or 0) * size))
     budgets = stored(
         leaf_budgets(leaves, path, weights, total, max_epochs)
-        .withColumn("passes", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
+        # Without tokens nothing ends the first pass, so it takes all texts of the leaf.
+        .withColumn("passes", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0).cast("int"))
         .select(*path, "passes", (F.col("budget") - F.col("passes") * F.col("tokens")).alias("rest")), "budgets")
     leaf = Window.partitionBy(*path)
     placed = rows.join(budgets, path).withColumn("place", order(F.col("passes"), F.col("mark"))).withColumn(

@@ -127,6 +127,13 @@ def test_mixing(spark, tmp_path, size):
     assert max(copies.values()) <= 2
 
 
+def test_mixing_keeps_sources_without_words(spark, tmp_path):
+    rows = [(1, "w w", "a"), (2, "w w", "a"), (3, " ", "b"), (4, None, "b"), (5, "", "c"), (6, "w", "unused"), (7, "", "unused")]
+    docs = written(spark, tmp_path, rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {"source": F.col("source")}, {("unused",): 0.0}, size=0.8)
+    assert sorted(r.doc_id for r in mixed.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_mixing_odd_rows(odd_docs):
     mixed = mixing.mix_corpus(odd_docs, epoch_col=None)
     assert mixed.columns == odd_docs.columns
