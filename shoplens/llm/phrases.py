@@ -86,17 +86,16 @@ def repeated(words: np.ndarray, longest: int, support: int,
     ``allowed`` picks the starts worth counting.  A phrase is counted only if
     the shorter ones in it were found."""
     names = words  # of the phrase that begins at each place; 0 for none
-    starts = np.flatnonzero(words)
+    starts = np.flatnonzero(words).astype(np.int32)
     for length in range(1, longest + 1):
         if length > 1:
             starts = starts[starts + length <= len(words)]
             starts = starts[(names[starts] > 0) & (names[starts + 1] > 0) & (words[starts + length - 1] > 0)]
         starts = starts[allowed(starts, length)]
         longer, named, firsts, counts = np.zeros(len(words), np.int32), 0, [], []
-        slices = 1 + (len(starts) >> 21)  # sorted one after the other to save memory
-        which = words[starts] % slices
+        slices = 1 + (len(starts) >> 20)  # sorted one after the other to save memory
         for one in range(slices):
-            at = starts[which == one]
+            at = starts[words[starts] % slices == one]
             keys = names[at].astype(np.int64) << 32 | words[at + length - 1]
             order = np.argsort(keys, kind="stable")
             keys = keys[order]
@@ -106,7 +105,7 @@ def repeated(words: np.ndarray, longest: int, support: int,
             firsts.append(at[order[begins[kept]]])
             counts.append(times[kept])
             name = np.where(kept, np.cumsum(kept) + named, 0)
-            longer[at[order]] = np.repeat(name, times)
+            longer[at[order]] = np.repeat(name.astype(np.int32), times)
             named += int(kept.sum())
         names = longer
         yield length, np.concatenate(firsts), np.concatenate(counts)
@@ -202,7 +201,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     breaks.  A NULL language is ``und``, a NULL text has no words."""
     docs = small_batches_for(docs).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, support // 2)
+    parts = max(1, 2 * support // 3)
     if size <= parts * shard_bytes:
         # One shard for each task, and few enough of them that a frequent phrase
         # occurs more than once in one.  In all others it was missed once at most.
