@@ -137,7 +137,8 @@ def test_connected_components(spark):
 
 
 @pytest.mark.parametrize("unit", ["line", "paragraph"])
-def test_repeated_lines(spark, odd_docs, tmp_path, unit):
+@pytest.mark.parametrize("run_words", [1, 6])
+def test_repeated_lines(spark, odd_docs, tmp_path, unit, run_words):
     rng = random.Random(3)
     lines = [" ".join(rng.choices(["Aa", "b", "é", "dd"], k=rng.randint(1, 4))) for _ in range(25)]
     texts = [rng.choice(["\n", "\n\n"]).join(rng.choices(lines, k=8)) for _ in range(20)]
@@ -146,26 +147,54 @@ def test_repeated_lines(spark, odd_docs, tmp_path, unit):
     seen, expected, left = {}, set(), {}
     for doc, text in sorted((r.doc_id, r.text or "") for r in docs.collect()):
         parts, at = re.split(r"(\n)" if unit == "line" else r"(\n[ \t\r]*\n)", text), 0
-        for n, part in enumerate(parts):
+        run = []
+        for n, part in enumerate([*parts, "", "\0"]):  # the last one ends the last run
             key = " ".join(part.lower().split())
-            if n % 2 == 0 and len(key.split()) >= 2:
+            if n % 2 == 0 and key:
                 if key in seen:
-                    expected.add((doc, at, len(part), *seen[key]))
-                    parts[n] = ""
-                seen.setdefault(key, (doc, at))
+                    run.append((n, (doc, at, len(part), *seen[key]), len(key.split())))
+                else:
+                    if sum(words for _, _, words in run) >= run_words:
+                        expected.update(row for _, row, _ in run)
+                        for gone, _, _ in run:
+                            parts[gone] = ""
+                    run = []
+                if part != "\0":
+                    seen.setdefault(key, (doc, at))
             at += len(part)
         left[doc] = "".join(parts)
-    found = line_dedup.repeated_units(docs, unit=unit, min_words=2)
+    found = line_dedup.repeated_units(docs, unit=unit, run_words=run_words)
     assert {tuple(r) for r in found.collect()} == expected and expected
     assert {r.doc_id: r.text or "" for r in line_dedup.remove_units(docs, found).collect()} == left
 
 
-def test_short_lines_repeat_too(spark, tmp_path):
-    """Lines of one and two words; blank lines are not repeats."""
-    texts = [(1, "Read more\n\nfirst"), (2, "second\n\nread  more"), (3, "first\n \nthird")]
+def test_passages_go_and_common_lines_stay(spark, tmp_path):
+    """Of 300 documents, a third holds a passage of 50 words or more that stands
+    in others too, in long lines or short ones.  All hold common short lines."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+
+    def lines(count, size):
+        return [" ".join(rng.choices(words, k=size)) for _ in range(count)]
+
+    common = ["Read more", "All rights reserved", *lines(6, 5)]
+    passages = [lines(4, 15) for _ in range(8)] + [lines(14, 4) for _ in range(8)]
+    texts, shared, seen = [], set(), set()
+    for i in range(300):
+        parts = lines(4, 12) + rng.sample(common, 3)
+        rng.shuffle(parts)
+        if i % 3 == 0:
+            which = rng.randrange(len(passages))
+            parts[2:2] = passages[which]
+            shared.update([i] if which in seen else [])
+            seen.add(which)
+        texts.append((i, "\n".join(parts)))
     spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
-    found = line_dedup.find_repeated_lines(spark, str(tmp_path))
-    assert sorted(tuple(r) for r in found.collect()) == [(2, 8, 10, 1, 0), (3, 0, 5, 1, 11)]
+    cut = defaultdict(int)
+    for r in line_dedup.find_repeated_lines(spark, str(tmp_path)).collect():
+        cut[r.doc_id] += r.length
+    assert all(cut[i] > 300 for i in shared) and len(shared) > 70
+    assert sum(i in cut for i in range(300) if i not in shared) == 0
 
 
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh", "éa"])
