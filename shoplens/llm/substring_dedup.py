@@ -239,7 +239,11 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
 def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur
-    more than once among all documents."""
+    more than once among all documents: figures, and the remaining text itself.
+
+    Where a removed string began or ended inside a character, the text has a
+    replacement character; the checksum is that of the bytes."""
     cut = remove_repeated_strings(read_documents(spark, folder))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.length("kept").cast("long").alias("n_kept"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
