@@ -9,7 +9,8 @@ family.
 Each leaf is then read in seeded passes (epochs), each in an order of its own:
 whole passes while the budget lasts, then the first documents of one more pass.
 Where that prefix ends is found from token sums over 4,096 ranges of the order
-and the documents of a single range, so texts are never sorted or moved.
+and the documents of a single range.  The taken copies are then dealt out in the
+order of their pass, so that no document stands beside its own copy.
 """
 
 from __future__ import annotations
@@ -53,10 +54,12 @@ def leaf_budgets(leaves: DataFrame, path: list[str], weights: Mapping[tuple[str,
     which all are filled is the largest of (budget - what the earlier ones
     hold) / (weight of the others)."""
     level = leaves.withColumn("budget", total)
+    for depth in range(1, len(path) + 1):  # unwanted documents give no room
+        level = level.filter(_weight(weights, path[:depth]) > 0)
     for depth in range(1, len(path) + 1):
         parent, node = path[:depth - 1], path[:depth]
         nodes = (level.groupBy(*node).agg((F.sum("tokens") * max_epochs).alias("room"), F.first("budget").alias("given"))
-                 .withColumn("weight", _weight(weights, node)).filter("weight > 0"))
+                 .withColumn("weight", _weight(weights, node)))
         family = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
         filling = family.orderBy(F.col("room") / F.col("weight"), *node)
         nodes = (nodes
@@ -121,7 +124,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     whole = docs.select(F.struct(*docs.columns).alias("doc"), *nodes, mark.alias("mark"))
     copies = F.col("passes") + F.coalesce(order(F.col("passes"), F.col("mark")) <= F.col("end"), F.lit(False)).cast("int")
     taken = whole.join(ends, path).withColumn("copies", copies).filter("copies > 0")
-    epochs = taken.select("doc", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    epochs = taken.select("doc", "mark", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    epochs = epochs.withColumn("place", order(F.col("copy"), F.col("mark"))).repartition("place").sortWithinPartitions("copy", "place")
     if epoch_col is None:
         return epochs.select("doc.*")
     return epochs.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != epoch_col], F.col("copy").alias(epoch_col))

@@ -134,6 +134,23 @@ def test_mixing_keeps_sources_without_words(spark, tmp_path):
     assert sorted(r.doc_id for r in mixed.collect()) == [1, 2, 3, 4, 5]
 
 
+def test_mixing_leaves_unwanted_documents_no_budget(spark, tmp_path):
+    """Domain a has 900 words of weight 0, so b gives what a cannot."""
+    rows = [(i, "w " * 10, a, b) for i, (a, b) in enumerate([("a", "x")] * 5 + [("a", "y")] * 90 + [("b", "x")] * 200)]
+    docs = written(spark, tmp_path, rows, "doc_id long, text string, a string, b string")
+    mixed = mixing.mix_sources(docs, {"top": F.col("a"), "next": F.col("b")}, {("a", "y"): 0.0}, size=0.2, max_epochs=1.0).collect()
+    assert Counter((r.a, r.b) for r in mixed) == {("a", "x"): 5, ("b", "x"): 54}
+
+
+def test_copies_are_not_packed_side_by_side(spark, tmp_path):
+    docs = written(spark, tmp_path, [(i, f"text {i}", "src1", "en") for i in range(400)], "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix_corpus(docs, epoch_col=None)
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    placed = packing.pack_corpus(spark.read.parquet(str(tmp_path / "mixed"))).collect()
+    order = [r.doc_id for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)) if r.start == 0]
+    assert len(order) >= 499 and sum(a == b for a, b in zip(order, order[1:])) == 0
+
+
 def test_mixing_odd_rows(odd_docs):
     mixed = mixing.mix_corpus(odd_docs, epoch_col=None)
     assert mixed.columns == odd_docs.columns
