@@ -6,6 +6,8 @@ import gzip
 import os
 import random
 import re
+import time
+import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -243,6 +245,45 @@ def test_archive_records(spark, tmp_path):
     assert sorted(found) == sorted(r.block for r in records.collect())
 
 
+@pytest.mark.parametrize("piece", ["<!--", "<script>", "<p ", "<title>", "<a ", "<a href", "<", "<head><style>", "</title"])
+def test_open_tags_take_no_longer(piece):
+    for page in (piece * (5_000_000 // len(piece)), piece * (1_000_000 // len(piece)) + ">"):
+        start = time.process_time()
+        warc.plain_text(page), warc.page_title(page), warc.page_links(page)
+        assert time.process_time() - start < 5
+
+
+def test_unseen_parts_of_pages():
+    page = "a<!-- x --><SCRIPT>if (1<2) x</script >b<style>never closed <b>c</b><!-- y --> <head>gone</head><p title='>'>d"
+    assert warc.plain_text(page) == "a bnever closed c\n'>d"
+    assert warc.page_title("<head><title lang=en>A &amp;\n B</title><title>C</title>") == "A & B"
+    assert warc.page_links("<a class=x HREF = '/a?b&amp;c'><a name=y><a href=z>") == ["/a?b&c", "z"]
+
+
+def test_archived_responses(spark, tmp_path):
+    """Compressed and chunked bodies, an image, and a request, read from archive files."""
+    text = "<p>café " + "word " * 50
+    packed = gzip.compress(text.encode())
+    chunked = b"".join(b"%x;note\r\n%s\r\n" % (len(p), p) for p in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    bodies = {"plain": (b"", text.encode()), "packed": (b"Content-Encoding: gzip\r\n", packed),
+              "deflated": (b"Content-Encoding: deflate\r\n", zlib.compress(text.encode())[2:-4]),
+              "chunked": (b"Transfer-Encoding: chunked\r\ncontent-encoding: gzip\r\n", chunked),
+              "image": (b"Content-Type: image/png\r\n", bytes(range(256)))}
+    records = []
+    for kind, block in [("request", b"GET / HTTP/1.1\r\n\r\n"), *[("response", b"HTTP/1.1 200 OK\r\n%s\r\n%s" % b) for b in bodies.values()]]:
+        name = "request" if kind == "request" else list(bodies)[len(records) - 1]
+        records.append(f"WARC/1.{len(records) % 2}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+                       + block + b"\r\n\r\n")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:4])))
+    (tmp_path / "in" / "b.warc").write_bytes(b"".join(records[4:]))
+    read = warc.read_responses(spark, str(tmp_path / "in"))
+    assert {r.record_id: bytes(r.http).partition(b"\r\n\r\n")[2] for r in read.collect()} == {f"<urn:{k}>": b for k, (_, b) in bodies.items()}
+    derived = warc.derive_records(read).collect()
+    assert Counter(r.type for r in derived) == {"metadata": 5, "conversion": 4}
+    assert {r.block for r in derived if r.type == "conversion"} == {warc.plain_text(text)}
+
+
 def test_pipeline_on_odd_rows(spark, odd_docs, tmp_path):
     rng = random.Random(9)
     texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(120)) for _ in range(20)]
