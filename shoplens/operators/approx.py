@@ -44,6 +44,40 @@ def daily_unique_visitors_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) ->
     )
 
 
+def visitor_summaries(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One small row per UTC day of ``events``: ``date``, ``events`` and a sketch
+    of its signed-in ``users``.
+
+    Summaries add up: those of new events, also late ones, are stored beside the
+    earlier ones, whose events are not read again."""
+    return events.filter(F.col("created_at").isNotNull()).groupBy(utc_date("created_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_agg("user_id", lg_k).alias("users"))
+
+
+def visitors_by_range(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Events and approximate distinct signed-in users of each range of dates
+    (``first_date`` to ``last_date``, both included), from stored summaries alone.
+
+    A user seen on several days counts once, as the days' sketches are merged.
+    Ranges may overlap; one without events has 0."""
+    days = ranges.distinct().withColumn("date", F.explode(F.sequence("first_date", "last_date")))
+    zero = F.lit(0).cast("long")
+    return days.join(summaries, "date", "left").groupBy("first_date", "last_date").agg(
+        F.coalesce(F.sum("events"), zero).alias("events"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users")), zero).cast("double").alias("approx_users"))
+
+
+def months_and_years(summaries: DataFrame) -> DataFrame:
+    """Every calendar month and year from the first to the last summarised day."""
+    bounds = summaries.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")).filter("_lo is not null")
+    spans = None
+    for unit, months in (("month", 1), ("year", 12)):
+        first = F.explode(F.sequence(F.trunc("_lo", unit), F.trunc("_hi", unit), F.expr(f"INTERVAL {months} MONTH"))).alias("first_date")
+        span = bounds.select(first).withColumn("last_date", F.date_sub(F.add_months("first_date", months), 1))
+        spans = span if spans is None else spans.union(span)
+    return spans
+
+
 def session_duration_quantiles_approx(metrics: DataFrame,
                                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per traffic source: session count and approximate median, 90th and 99th

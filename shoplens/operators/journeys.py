@@ -1,4 +1,5 @@
-"""What visitors did inside a session: their paths and the carts they left."""
+"""What visitors did: their paths through the shop, the carts they left, and how
+far they came within some days."""
 
 from __future__ import annotations
 
@@ -81,3 +82,33 @@ def abandoned_carts(sessions: DataFrame, items: DataFrame) -> DataFrame:
     carts = left.select(session_id_of(F.col("user_id"), F.col("_snum")).alias("session_id"), "user_id",
                         F.col("_cart.event_time").alias("cart_time"), "last_product_id")
     return _next_orders(carts, items)
+
+
+def ordered_funnel(events: DataFrame, days: int = 7) -> DataFrame:
+    """Per month, how many visitors who viewed a product went on to the cart and
+    from there to a purchase, in this order and within ``days`` of the view.
+
+    Each user's timeline is cut into stretches of ``days``.  Carts and purchases
+    also count in the stretch before theirs, so every view finds all that can
+    follow it in time, and no user is one task."""
+    length = days * 86_400_000_000
+    kind, at = F.col("event_type"), F.unix_micros("created_at")
+    stretch = F.floor(at / length)
+    steps = events.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull() & kind.isin("product", "cart", "purchase")).select(
+        "user_id", "created_at", "id", "event_type", at.alias("_at"), (kind == "product").alias("_viewed"),
+        F.explode(F.when(kind == "product", F.array(stretch)).otherwise(F.array(stretch - 1, stretch))).alias("_stretch"))
+    # Latest first: the rows before a row are those that come after it in time.
+    later = Window.partitionBy("user_id", "_stretch").orderBy(F.desc("created_at"), F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumn("_sale", F.last(F.when(kind == "purchase", F.col("_at")), ignorenulls=True).over(later))
+    next_cart = F.last(F.when(kind == "cart", F.struct("_at", "_sale")), ignorenulls=True).over(later)
+    views = steps.withColumn("_cart", next_cart).filter("_viewed")
+
+    def in_time(step: str) -> F.Column:
+        return F.coalesce(F.max(F.col(step) - F.col("_at") <= length), F.lit(False))
+
+    per_user = views.groupBy(F.trunc(utc_date("created_at"), "month").alias("month"), "user_id").agg(
+        in_time("_cart._at").alias("_carted"), in_time("_cart._sale").alias("_bought"))
+    counts = per_user.groupBy("month").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if("_carted").alias("cart_users"), F.count_if("_bought").alias("buyers"))
+    return counts.select("*", r2(F.col("cart_users") / F.col("viewers") * 100.0).alias("cart_pct"),
+                         r2(F.col("buyers") / F.col("viewers") * 100.0).alias("purchase_pct"))

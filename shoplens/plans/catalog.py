@@ -73,6 +73,16 @@ JOBS = {
     "abandoned_carts": jobs.abandoned_carts,
     "segment_migration": jobs.segment_migration,
     "repurchase_forecast": jobs.repurchase_forecast,
+    "data_driven_attribution": jobs.data_driven_attribution,
+    "ordered_funnel": jobs.ordered_funnel,
+    "second_purchase_curve": jobs.second_purchase_curve,
+    "lost_sales": jobs.lost_sales,
+    "product_cost_history": jobs.product_cost_history,
+    "demand_forecast": jobs.demand_forecast,
+    "unusual_days": jobs.unusual_days,
+    "spend_effect": jobs.spend_effect,
+    "visitors_by_range": jobs.visitors_by_range,
+    "match_customers": jobs.match_customers,
     "check_unique_keys": jobs.check_unique_keys,
     "check_not_null": jobs.check_not_null,
     "check_relationships": jobs.check_relationships,

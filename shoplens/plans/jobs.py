@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timeutil import midnight
 from shoplens.operators import (
+    anomalies,
     approx,
+    channels,
     customers,
+    demand,
     finance,
+    identity,
     journeys,
     marketing,
     operations,
@@ -25,11 +29,13 @@ from shoplens.operators import (
     repurchase,
     reports,
     sessions,
+    shelves,
 )
 from shoplens.plans.tables import load_shop_tables
 from shoplens.sources import staging
 from shoplens.sources.readers import read_source
 from shoplens.sources.schemas import ORDER_STATUSES
+from shoplens.sources.sinks import stored
 
 #: Reports are dated as of the day after the four reporting years of the
 #: exports (2021-2024) end; pass the run date to report as of another day.
@@ -99,6 +105,14 @@ def pnl_trends_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return finance.pnl_trends_calendar(daily_pnl(spark, source_dir))
 
 
+def unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return anomalies.unusual_days(daily_pnl(spark, source_dir), load_shop_tables(spark, source_dir).events)
+
+
+def spend_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return anomalies.spend_effect(pnl_trends_calendar(spark, source_dir), load_shop_tables(spark, source_dir).spend)
+
+
 def executive_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_KPI_DATE) -> DataFrame:
     return reports.executive_kpis(pnl_trends(spark, source_dir), as_of)
 
@@ -138,6 +152,14 @@ def daily_unique_visitors_approx(spark: SparkSession, source_dir: str) -> DataFr
     return approx.daily_unique_visitors_approx(t.events)
 
 
+def visitors_by_range(spark: SparkSession, source_dir: str, ranges: list[tuple] | None = None) -> DataFrame:
+    """``ranges`` are pairs of first and last dates; by default every month and
+    year of the events."""
+    summaries = stored(approx.visitor_summaries(load_shop_tables(spark, source_dir).events), "visitors")
+    wanted = approx.months_and_years(summaries) if ranges is None else spark.createDataFrame(ranges, "first_date date, last_date date")
+    return approx.visitors_by_range(summaries, wanted)
+
+
 def session_duration_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.session_duration_quantiles_approx(session_metrics(spark, source_dir))
 
@@ -153,6 +175,10 @@ def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.abandoned_carts(sessions.sessionize(t.events), t.items)
 
 
+def ordered_funnel(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    return journeys.ordered_funnel(load_shop_tables(spark, source_dir).events, days)
+
+
 # ----------------------------------------------------------- marketing
 
 def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,6 +201,10 @@ def attribution_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketing.attribution_comparison(sessions.sessionize(t.events), t.items, t.spend)
 
 
+def data_driven_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return channels.data_driven_attribution(session_metrics(spark, source_dir), load_shop_tables(spark, source_dir).items)
+
+
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_shop_tables(spark, source_dir)
     attribution = marketing.campaign_attribution(sessions.sessionize(t.events), t.items, t.spend)
@@ -277,6 +307,15 @@ def repurchase_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_FORE
     return repurchase.repurchase_forecast(load_shop_tables(spark, source_dir).items, as_of)
 
 
+def second_purchase_curve(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return repurchase.second_purchase_curve(t.items, t.users, as_of)
+
+
+def match_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.match_customers(read_source(spark, source_dir, "shop_users"), load_shop_tables(spark, source_dir).items)
+
+
 def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_shop_tables(spark, source_dir)
     return operations.revenue_by_region(t.items, t.users)
@@ -334,6 +373,21 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.products_bought_together(load_shop_tables(spark, source_dir).items)
 
 
+def lost_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return shelves.lost_sales(t.events, t.inventory, t.items)
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return shelves.product_cost_history(t.inventory, t.items)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = load_shop_tables(spark, source_dir)
+    return demand.demand_forecast(t.products, t.items, as_of)
+
+
 def stock_ageing(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return operations.stock_ageing(load_shop_tables(spark, source_dir).inventory, as_of)
 

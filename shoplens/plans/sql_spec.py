@@ -13,6 +13,8 @@ NULL denominator is NULL; days are UTC calendar days.
 
 from __future__ import annotations
 
+from shoplens.plans.insight_sql import INSIGHT_SQL, unusual_days_sql
+
 AS_OF = "2025-01-01"
 KPI_DATE = "2024-12-31"
 TREND_START, TREND_END = "2024-01-01", "2024-12-31"
@@ -1035,7 +1037,8 @@ SELECT *, {_day('event_time')} AS event_date FROM ({SESSIONIZE_SQL})
 """
 
 #: Query name -> SQL stating its result.  Approximate queries have none.
-ORACLE_SQL: dict[str, str] = {
+ORACLE_SQL: dict[str, str] = INSIGHT_SQL | {
+    "unusual_days": unusual_days_sql(DAILY_PNL_SQL),
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_order_items": STAGE_ORDER_ITEMS_SQL,
     "stage_products": STAGE_PRODUCTS_SQL,
