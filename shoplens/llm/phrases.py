@@ -28,7 +28,7 @@ from shoplens.llm.common import byte_texts, read_documents, small_batches, small
 
 SUPPORT, LONGEST, BEST = 30, 4, 2000
 #: Bytes of text that a task mines at a time.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 40 << 20
 #: Bits of the candidates' filter: for each candidate, and at most.
 BITS_EACH, MOST_BITS = 16, 1 << 30
 _BLOCK_BITS = 1 << 16
@@ -86,18 +86,19 @@ def repeated(words: np.ndarray, longest: int, support: int,
     ``allowed`` picks the starts worth counting.  A phrase is counted only if
     the shorter ones in it were found."""
     names = words  # of the phrase that begins at each place; 0 for none
-    starts = np.flatnonzero(words).astype(np.int32)
+    open_ = words > 0
     for length in range(1, longest + 1):
         if length > 1:
-            starts = starts[starts + length <= len(words)]
-            starts = starts[(names[starts] > 0) & (names[starts + 1] > 0) & (words[starts + length - 1] > 0)]
-        starts = starts[allowed(starts, length)]
+            open_ = np.zeros(len(words), bool)
+            last = max(0, len(words) - length + 1)
+            open_[:last] = (names[:last] > 0) & (names[1:last + 1] > 0) & (words[length - 1:] > 0)[:last]
         longer, named, firsts, counts = np.zeros(len(words), np.int32), 0, [], []
-        slices = 1 + (len(starts) >> 20)  # sorted one after the other to save memory
+        slices = 1 + (np.count_nonzero(open_) >> 19)  # sorted one after the other to save memory
         for one in range(slices):
-            at = starts[words[starts] % slices == one]
+            at = np.flatnonzero(open_ & (words % slices == one)).astype(np.int32)
+            at = at[allowed(at, length)]
             keys = names[at].astype(np.int64) << 32 | words[at + length - 1]
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys, kind="stable").astype(np.int32)
             keys = keys[order]
             begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
             times = np.diff(np.append(begins, len(keys)))
@@ -112,14 +113,15 @@ def repeated(words: np.ndarray, longest: int, support: int,
 
 
 def shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Shard]:
-    """The rows of a task in shards of at least ``size`` bytes, but for the last."""
-    shard = Shard()
-    for batch in small_batches(batches, "text"):
+    """The rows of a task in shards of at least ``size`` bytes, but for the last.
+    With ``size`` 0, each run of rows of one language is a shard."""
+    shard, last = Shard(), None
+    for batch in small_batches(batches, "text", 4 << 20):
         for lang, text in zip(batch["lang"].to_pylist(), byte_texts(batch["text"])):
+            if shard.bytes > size > 0 or size == 0 and lang != last:
+                yield shard
+                shard, last = Shard(), lang
             shard.add(lang, text)
-        if shard.bytes >= size:
-            yield shard
-            shard = Shard()
     yield shard
 
 
@@ -201,12 +203,12 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     breaks.  A NULL language is ``und``, a NULL text has no words."""
     docs = small_batches_for(docs).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, 2 * support // 3)
+    parts = max(1, 4 * support // 5)
     if size <= parts * shard_bytes:
-        # One shard for each task, and few enough of them that a frequent phrase
-        # occurs more than once in one.  In all others it was missed once at most.
-        local, missed, steps, mined_bytes = -(-support // parts), parts * (-(-support // parts) - 1), [range(1, longest + 1)], size + 1
-        mined = docs.coalesce(parts)
+        # One shard for each task and language, and few enough of them that a frequent
+        # phrase occurs more than once in one.  In all others it was missed once at most.
+        local, missed, steps, mined_bytes = -(-support // parts), parts * (-(-support // parts) - 1), [range(1, longest + 1)], 0
+        mined = docs.repartition(parts).sortWithinPartitions("lang")
     else:
         # A shard's share of the support is below one: everything it has counts.
         # Pairs come first, so that longer phrases are built from frequent ones.
@@ -218,7 +220,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
             F.sum(F.col("n") - local + 1).alias("n")).filter(F.col("n") + missed >= support).select("hash")
         candidates = stored(new if candidates is None else new.union(candidates), "candidates")
         known = Filter(candidates)
-    return _counted(docs, longest, shard_bytes, known).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
+    return _counted(docs, longest, shard_bytes // 2, known).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
         (F.col("n") >= support) | (F.col("phrase") == ""))
 
 
