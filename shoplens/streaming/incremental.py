@@ -185,8 +185,11 @@ def stream_daily_pnl(spark: SparkSession, items_path: str, spend_path: str, orde
                    .union(late.select("month")).distinct().collect()]
         if not touched:
             return
-        items, spend = (held[kind].filter(F.col("month").isin(touched)).drop("month", "batch_id")
-                        for kind in ("item", "spend"))
+        # Rows without a time have no month, but a day's row of their own.
+        is_touched = F.col("month").isin([m for m in touched if m is not None])
+        if None in touched:
+            is_touched = is_touched | F.col("month").isNull()
+        items, spend = (held[kind].filter(is_touched).drop("month", "batch_id") for kind in ("item", "spend"))
         pnl = finance.daily_pnl(finance.daily_sales(items, held["order"].drop("month", "batch_id")),
                                 finance.daily_marketing(spend))
         _overwrite_partitions(pnl.withColumn("month", F.trunc("date", "month")), out, "month")

@@ -105,11 +105,17 @@ def test_small_late_batch_writes_little(spark, odd, workdir):
 
 
 def test_stream_daily_pnl_restart(spark, odd, workdir):
-    """Orders arrive after their items, and nothing else arrives with the last ones."""
+    """Orders arrive after their items, and nothing else arrives with the last
+    ones.  A tenth of the items has no time."""
     t = load_shop_tables(spark, odd)
+
+    def untimed(df):
+        return df.withColumn("created_at", F.when(F.col("order_id") % 10 != 3, F.col("created_at")))
+
     state, inboxes, parts = f"{workdir}/state", [], []
     for name in ("order_items", "marketing_spend", "shop_orders"):
-        parts.append(_arrivals(spark.read.parquet(f"{odd}/{name}.parquet"), 2, f"{workdir}/{name}"))
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        parts.append(_arrivals(untimed(rows) if name == "order_items" else rows, 2, f"{workdir}/{name}"))
         inboxes.append(f"{workdir}/in/{name}.parquet")
         spark.read.parquet(parts[-1][0]).limit(0).write.parquet(inboxes[-1])
     assert incremental.stream_daily_pnl(spark, *inboxes, state).count() == 0
@@ -117,4 +123,4 @@ def test_stream_daily_pnl_restart(spark, odd, workdir):
         _feed(spark, [parts[arriving[0]][arriving[1]]], inboxes[arriving[0]])
         if arriving[0] == 2:
             result = incremental.stream_daily_pnl(spark, *inboxes, state)
-    assert rows_equal(result, finance.daily_sales_pnl(t.items, t.orders, t.spend))
+    assert rows_equal(result, finance.daily_sales_pnl(untimed(t.items), t.orders, t.spend))
