@@ -14,4 +14,7 @@ to a folder of tables:
 * ``sharding``           balanced shards by exact key histograms
 * ``packing``            fixed windows of token ids over the whole corpus
 * ``warc``               metadata and plain-text records made from web responses
+* ``best_fit``           whole documents in as few sequences as possible
+* ``phrases``            phrases whose words belong together, by language
+* ``prefix_trie``        what conversations share from their beginnings
 """

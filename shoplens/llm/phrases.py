@@ -28,7 +28,7 @@ from shoplens.llm.common import byte_texts, read_documents, small_batches, small
 
 SUPPORT, LONGEST, BEST = 30, 4, 2000
 #: Bytes of text that a task mines at a time.
-SHARD_BYTES = 40 << 20
+SHARD_BYTES = 64 << 20
 #: Bits of the candidates' filter: for each candidate, and at most.
 BITS_EACH, MOST_BITS = 16, 1 << 30
 _BLOCK_BITS = 1 << 16
@@ -203,7 +203,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     breaks.  A NULL language is ``und``, a NULL text has no words."""
     docs = small_batches_for(docs).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, 4 * support // 5)
+    parts = max(1, support // 2)
     if size <= parts * shard_bytes:
         # One shard for each task and language, and few enough of them that a frequent
         # phrase occurs more than once in one.  In all others it was missed once at most.
@@ -212,7 +212,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     else:
         # A shard's share of the support is below one: everything it has counts.
         # Pairs come first, so that longer phrases are built from frequent ones.
-        local, missed, mined_bytes, mined = 1, 0, shard_bytes, docs
+        local, missed, mined_bytes, mined = 1, 0, shard_bytes // 2, docs
         steps = [r for r in (range(1, min(longest, 2) + 1), range(3, longest + 1)) if r]
     known, candidates = None, None
     for lengths in steps:
