@@ -220,7 +220,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
             F.sum(F.col("n") - local + 1).alias("n")).filter(F.col("n") + missed >= support).select("hash")
         candidates = stored(new if candidates is None else new.union(candidates), "candidates")
         known = Filter(candidates)
-    return _counted(docs, longest, shard_bytes // 2, known).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
+    return _counted(mined, longest, mined_bytes, known).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
         (F.col("n") >= support) | (F.col("phrase") == ""))
 
 
