@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shoplens.plans import build, jobs, publish
-from shoplens.streaming import incremental
+from shoplens.streaming import incremental, reminders
 
 #: Job name -> function of (spark, folder of raw tables).
 JOBS = {
@@ -100,4 +100,5 @@ JOBS = {
     "stream_sessionize": incremental.run_stream_sessionize,
     "stream_daily_pnl": incremental.run_stream_daily_pnl,
     "stream_session_metrics": incremental.run_stream_session_metrics,
+    "cart_reminders": reminders.run_stream_cart_reminders,
 }

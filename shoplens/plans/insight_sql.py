@@ -102,7 +102,16 @@ spreads AS (SELECT *, median(abs(value - expected)) OVER near AS spread FROM exp
 SELECT measure, date, value, expected, spread, spread > 0 AND abs(value - expected) > 5 * spread AS is_unusual FROM spreads"""
 
 
+CART_REMINDERS_SQL = """
+WITH e AS (SELECT DISTINCT id, user_id, created_at, event_type FROM web_events
+  WHERE user_id IS NOT NULL AND event_type IN ('cart', 'purchase'))
+SELECT id AS event_id, user_id, created_at AS cart_time, created_at + INTERVAL 24 HOURS AS due_at FROM e c
+WHERE event_type = 'cart' AND created_at + INTERVAL 24 HOURS <= (SELECT MAX(created_at) FROM web_events)
+  AND NOT EXISTS (FROM e n WHERE n.user_id = c.user_id AND (n.created_at, n.id) > (c.created_at, c.id)
+    AND n.created_at <= c.created_at + INTERVAL 24 HOURS)"""
+
 INSIGHT_SQL: dict[str, str] = {
+    "cart_reminders": CART_REMINDERS_SQL,
     "lost_sales": LOST_SALES_SQL,
     "product_cost_history": PRODUCT_COST_HISTORY_SQL,
     "ordered_funnel": ORDERED_FUNNEL_SQL,
