@@ -46,7 +46,11 @@ def on_files(docs: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs``, a scan of files, without the rows at the places (``file`` and
-    ``row``) in ``dropped``."""
+    ``row``) in ``dropped``.
+
+    These are written first: by their size Spark then knows whether to send them to
+    the documents or to move both."""
+    dropped = stored(dropped, "dropped")
     place = docs.metadataColumn("_metadata")
     return docs.join(dropped, (place["file_path"] == dropped["file"]) & (place["row_index"] == dropped["row"]), "left_anti")
 

@@ -13,7 +13,8 @@ compared, and texts that differ in spite of equal digests are told apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,31 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+#: Most bits of the Bloom filter that keeps texts without copies from being moved
+#: (64 MB).  With over some hundred million hits it lets more of them pass.
+MOST_FILTER_BITS = 1 << 29
+
+
+@contextmanager
+def _settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _bloom_filter_for(items: int) -> dict[str, str]:
+    """Have Spark filter the larger side of a join by the ``items`` keys of the
+    other before it is shuffled, whatever the sizes of both."""
+    size = {"expectedNumItems": items, "maxNumItems": items, "numBits": 10 * items, "maxNumBits": MOST_FILTER_BITS,
+            "creationSideThreshold": 1 << 60, "applicationSideScanSizeThreshold": 0, "enabled": "true"}
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value) for name, value in size.items()}
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of white space replaced by one blank."""
@@ -38,7 +64,8 @@ def normalised(text: Column) -> Column:
 
 def sha256(text: Column) -> Column:
     """Lower-case hex SHA-256 of a text's UTF-8 bytes."""
-    return F.sha2(text.cast("binary"), 256)
+    # Never NULL, so that a join needs no test for it, which would hash twice.
+    return F.coalesce(F.sha2(text.cast("binary"), 256), F.lit(""))
 
 
 def _located(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -61,10 +88,7 @@ def update_ledger(spark: SparkSession, arrivals: str, schema, state: str, ledger
 
     Running it again with the same ``state`` processes only new files and
     continues from the digests seen before."""
-    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
-    for key, value in _STATE_CONF.items():
-        spark.conf.set(key, value)
-    try:
+    with _settings(spark, _STATE_CONF):
         changed = (
             spark.readStream.schema(schema).parquet(arrivals)
             .groupBy("digest")
@@ -77,9 +101,6 @@ def update_ledger(spark: SparkSession, arrivals: str, schema, state: str, ledger
         (changed.writeStream.outputMode("update").foreachBatch(append)
          .option("checkpointLocation", state).trigger(availableNow=True).start()
          .awaitTermination())
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_ledger(spark: SparkSession, ledger: str, schema) -> DataFrame:
@@ -93,10 +114,13 @@ def read_ledger(spark: SparkSession, ledger: str, schema) -> DataFrame:
 def _differing_digests(rows: DataFrame, seen: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Digests shared by different texts: the full texts behind hits compared.
 
-    Copies collapse where they are read, so a large group is not gathered."""
+    Only these texts are moved, and copies collapse before they are compared, so a
+    large group is not gathered."""
     hits = seen.filter("copies > 1").select("digest")
-    texts = rows.join(hits, "digest").select("text").distinct()
-    return texts.groupBy(digest(F.col("text")).alias("digest")).count().filter("count > 1").select("digest")
+    with _settings(rows.sparkSession, _bloom_filter_for(max(1, hits.count()))):
+        texts = rows.join(hits, "digest").select("text").distinct()
+        found = texts.groupBy(digest(F.col("text")).alias("digest")).count().filter("count > 1").select("digest")
+        return stored(found, "differing")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -123,7 +147,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Written, so that joins with it can split a text with very many copies.
     seen = stored(read_ledger(
         spark, f"{base}/ledger", f"digest {types['digest']}, keeper {types['place']}, copies long, batch int"), "latest")
-    differing = stored(_differing_digests(rows, seen, digest), "differing")
+    differing = _differing_digests(rows, seen, digest)
     answer = prints.join(seen, "digest")
     if differing.isEmpty():
         return _answer(answer)
