@@ -14,6 +14,7 @@ within it along a hash of the row, so that a repeated key cannot swell a shard.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,9 @@ from shoplens.llm.common import read_documents, stored, text_of
 
 #: Key bits that a round resolves: in the first round and in the others.
 FIRST_BITS, MORE_BITS = 12, 6
+#: Bytes that a part should hold, and the most parts that shards are cut into: the
+#: driver looks for one border for each.
+PART_BYTES, MOST_PARTS = 256 << 20, 256
 _LEAST = -(1 << 63)
 
 
@@ -97,6 +101,11 @@ def _part(borders: list[_Border], first: int = 0) -> Column:
     return F.when(below, _part(borders[:mid], first)).otherwise(_part(borders[mid + 1:], first + mid + 1))
 
 
+def _parts_for(shard_bytes: float, shards: int) -> int:
+    """How many parts to cut each shard into."""
+    return max(1, min(math.ceil(shard_bytes / PART_BYTES), MOST_PARTS // shards))
+
+
 def shard_by_size(rows: DataFrame, key_col: str, size_col: str, shards: int = 8,
                   parts_per_shard: int | None = None, tolerance: float = 0.001) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from
@@ -108,13 +117,16 @@ def shard_by_size(rows: DataFrame, key_col: str, size_col: str, shards: int = 8,
     apart by a hash.  An empty table gives no rows.  A shard is off its share by
     at most ``tolerance`` of a part, or by half the largest row.  Columns named
     ``shard`` or ``slot`` are replaced.
+
+    Each shard is sorted in ``parts_per_shard`` tasks, by default as many as its
+    size asks for (``PART_BYTES``, ``MOST_PARTS``).
     """
-    spark = rows.sparkSession
     names = [c for c in rows.columns if c not in ("shard", "slot")]
-    each = parts_per_shard or max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards))
     keyed = rows.select(F.struct(*names).alias("row"), F.coalesce(F.col(key_col), F.lit(_LEAST)).alias("key"),
                         F.xxhash64(*names).alias("tie"), F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"))
-    borders = find_borders(stored(keyed.select("key", "tie", "size"), "keys"), shards * each, tolerance)
+    keys = stored(keyed.select("key", "tie", "size"), "keys")
+    each = parts_per_shard or _parts_for((keys.agg(F.sum("size")).first()[0] or 0) / shards, shards)
+    borders = find_borders(keys, shards * each, tolerance)
     starts = [0, *[b.rows for b in borders]]
     skipped = [start - starts[n // each * each] for n, start in enumerate(starts)]
     dealt = keyed.withColumn("part", _part(borders).cast("int")).repartition(shards * each, "part")

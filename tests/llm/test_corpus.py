@@ -185,6 +185,11 @@ def test_sharding_small_tables(spark):
     assert sharding.shard_by_size(docs.limit(0), "key", "bytes").count() == 0
 
 
+def test_parts_follow_the_size_of_shards():
+    assert [sharding._parts_for(size, 8) for size in (0, 1, 1 << 30, 12 << 40)] == [1, 1, 4, 32]
+    assert sharding._parts_for(1 << 40, 5000) == 1
+
+
 def test_packing_round_trip(odd_docs):
     vocabulary = packing.read_vocabulary()
     tokenizer = Tokenizer.from_str(vocabulary)
