@@ -8,7 +8,7 @@ to a folder of tables:
 * ``quality_classifier`` a factorisation machine scoring text quality
 * ``exact_dedup``        copies found by streaming keyed state
 * ``simhash``            near copies by bit-sliced fingerprint distances
-* ``line_dedup``         lines or paragraphs repeated across documents
+* ``line_dedup``         sentences, lines or paragraphs repeated across documents
 * ``substring_dedup``    long byte strings that occur more than once
 * ``mixing``             token budgets over a tree of domains, languages, sources
 * ``sharding``           balanced shards by exact key histograms

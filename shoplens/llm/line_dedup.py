@@ -1,10 +1,11 @@
-"""Removal of lines or paragraphs that repeat across documents.
+"""Removal of sentences, lines or paragraphs that repeat across documents.
 
 Each unit is normalised and reduced to a 128-bit digest.  Digests are grouped
 over the whole corpus; the occurrence that ranks first (smallest document id,
 then smallest offset) stays and later ones are removed.  Short lines that many
 authors write are no copies by themselves, so a later occurrence goes only as part
-of a run of consecutive repeated units that is long enough together.  Removed
+of a run of consecutive repeated units that is long enough together.  A passage
+copied into the middle of a line repeats no whole line; its sentences do.  Removed
 units are reported with their offsets in the original text, so that a removal can
 be traced and undone.
 """
@@ -24,8 +25,12 @@ from shoplens.llm.common import byte_texts, read_documents, small_batches, small
 #: Words that a run of repeated units needs to be removed.
 RUN_WORDS = 20
 
-#: What ends a unit.
-BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[ \t\r]*\n")}
+#: A shorter sentence is one unit with the next in its line: many texts hold the
+#: same one or two words.
+SENTENCE_WORDS = 5
+
+#: What ends a unit.  Lines end sentences too.
+BREAKS = {"sentence": re.compile(r"\n|(?<=[.!?])[ \t\r]+"), "line": re.compile(r"\n"), "paragraph": re.compile(r"\n[ \t\r]*\n")}
 
 
 def units(text: str, unit: str = "line") -> Iterator[tuple[int, int, int, int, int, bytes]]:
@@ -36,6 +41,8 @@ def units(text: str, unit: str = "line") -> Iterator[tuple[int, int, int, int, i
     ends = [m.span() for m in BREAKS[unit].finditer(text)] + [(len(text), len(text))]
     for end, following in ends:
         words = text[start:end].lower().split()
+        if len(words) < SENTENCE_WORDS and end < len(text) and "\n" not in text[end:following]:
+            continue
         if words:
             number, before = number + 1, before + len(words)
             yield start, end - start, number, before - len(words), before, hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest()
@@ -83,7 +90,7 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def remove_units(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the spans of ``removed`` (from :func:`repeated_units`) cut
-    out of the texts; the line breaks around them stay."""
+    out of the texts; the line breaks or blanks around them stay."""
     spans = removed.groupBy(F.col("id").alias(id_col)).agg(
         F.array_sort(F.collect_set(F.struct("start", "length"))).alias("_spans"))
     text = F.col(f"_doc.{text_col}")
@@ -97,7 +104,8 @@ def remove_units(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", te
 
 
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that stand in an earlier document or earlier in their own, in runs
-    of 20 words or more: where each is and where it occurred first."""
-    found = repeated_units(read_documents(spark, folder))
+    """Lines, whole or in part, that stand in an earlier document or earlier in
+    their own, in runs of 20 words or more: where each sentence of them is and
+    where it occurred first."""
+    found = repeated_units(read_documents(spark, folder), unit="sentence")
     return found.select(F.col("id").alias("doc_id"), "start", "length", F.col("first_id").alias("first_doc_id"), "first_start")

@@ -197,6 +197,32 @@ def test_passages_go_and_common_lines_stay(spark, tmp_path):
     assert sum(i in cut for i in range(300) if i not in shared) == 0
 
 
+def test_passages_within_lines(spark, tmp_path):
+    """A passage of five sentences stands in the middle of other lines.  Its first
+    sentence follows on from theirs; the other four, 48 words, repeat."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+
+    def sentences(count):
+        return " ".join(" ".join(rng.choices(words, k=12)) + rng.choice(".!?") for _ in range(count))
+
+    passage = sentences(5)
+    rest = passage[re.search(r"[.!?] ", passage).end():]
+    texts = [f"{sentences(2)}\n{sentences(1)} {words[i]} {passage if i % 2 else sentences(5)} and {sentences(2)}" for i in range(10)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = defaultdict(list)
+    for r in sorted(line_dedup.find_repeated_lines(spark, str(tmp_path)).collect()):
+        assert r.first_doc_id == 1
+        found[r.doc_id].append(texts[r.doc_id][r.start:r.start + r.length])
+    assert {i: " ".join(parts) for i, parts in found.items()} == {i: rest for i in (3, 5, 7, 9)}
+
+
+def test_short_sentences_join_the_next():
+    text = "No. Not. One two three. Then five more words follow! Yes.\nSo. "
+    found = [text[start:start + length] for start, length, *_ in line_dedup.units(text, "sentence")]
+    assert found == ["No. Not. One two three.", "Then five more words follow!", "Yes.", "So. "]
+
+
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh", "éa"])
 def test_repeated_strings(spark, odd_docs, tmp_path, alphabet):
     """Short strings over a small alphabet, so that matches begin and end everywhere."""
