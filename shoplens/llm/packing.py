@@ -12,26 +12,35 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from shoplens.llm.common import byte_texts, read_documents, small_batches, small_batches_for
 from shoplens.session import run_folder
 
 SEQUENCE_TOKENS, END_ID = 2048, 1
 #: Words whose ids a worker remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: New words tokenised in one call.
 TOGETHER = 4096
+#: Bytes of text whose new words are tokenised together.
+TEXT_TOGETHER = 1 << 18
 
 
-#: Punctuation that ends a word of ASCII letters, and so is a token of its own.
-_ENDING = re.compile(rb"[.,!?;:](?<=[a-z].)[.,!?;:]*(?=[ \t-\r]|$)")
+_SYMBOL = rb"[!-&(-/:-@\[-`{-~]"  # ASCII, but no apostrophe
+#: Symbols that end a word of letters (ASCII or U+00C0 to U+00FF), and so are
+#: tokens of their own.
+_ENDING = re.compile(_SYMBOL + rb"(?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + _SYMBOL + rb"*(?=[ \t-\r]|$)")
+#: Lower-case words of Latin, Greek and Cyrillic letters alone.
+_LETTERS = re.compile("[a-zß-öø-ȳα-ωа-џ]+")
+#: What a token that ends a word ends with.
+_WORD_END = "</w>"
 
 
 class WordTokenizer:
@@ -40,33 +49,73 @@ class WordTokenizer:
 
     Each word is tokenised once and remembered, as words recur; words that have
     not recurred for long are forgotten.  New words are tokenised as one text,
-    and their ids told apart by position."""
+    and their ids told apart by position.  Words of letters alone need no search
+    for borders within them, and their ids are told apart by the last token of
+    each."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if b"<|" not in text:  # names of special tokens are read as they stand
-            text = _ENDING.sub(rb" \g<0>", text.lower())
-        words, known, earlier = text.split(), self.known, self.earlier
-        new = {w for w in words if w not in known}
-        known.update((w, earlier[w]) for w in new if w in earlier)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text; their new words are tokenised together."""
+        known, earlier, split, new = self.known, self.earlier, [], set()
+        for text in texts:
+            if b"<|" not in text:  # names of special tokens are read as they stand
+                text = _ENDING.sub(rb" \g<0>", text.lower())
+            words = text.split()
+            found = list(map(known.get, words))
+            if None in found:
+                new.update([w for w, ids in zip(words, found) if ids is None])
+            split.append((words, found))
+        known.update([(w, earlier[w]) for w in new if w in earlier])
         new = [w for w in new if w not in known]
         for at in range(0, len(new), TOGETHER):
-            some = [w.decode("utf-8", "replace") for w in new[at:at + TOGETHER]]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            begins = np.cumsum([0, *(len(w) + 1 for w in some)])
-            cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
-            known.update((w, ids[a:b]) for w, a, b in zip(new[at:], cuts, cuts[1:]))
-        ids = b"".join([known[w] for w in words])
+            self._learn(new[at:at + TOGETHER])
+        ids = [b"".join([known[w] if x is None else x for w, x in zip(words, found)] if None in found else found)
+               for words, found in split]
         if len(known) > REMEMBERED:
             self.known, self.earlier = {}, known
         return ids
 
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        forms = self.normal.normalize_str(" ".join(texts)).split(" ")
+        plain = [(w, form) for w, form in zip(words, forms) if _LETTERS.fullmatch(form)]
+        if plain:
+            found = self.letters.encode(" ".join([form for _, form in plain]), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            cuts = np.flatnonzero(self.ends[ids]) + 1
+            if len(cuts) == len(plain):
+                self._remember([w for w, _ in plain], ids, [0, *cuts.tolist()])
+        rest = [(w, text) for w, text in zip(words, texts) if w not in self.known]
+        if rest:
+            found = self.tokenizer.encode(" ".join([text for _, text in rest]), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(text) + 1 for _, text in rest)])
+            cuts = np.searchsorted([start for start, _ in found.offsets], begins)
+            self._remember([w for w, _ in rest], np.array(found.ids, "<u4"), cuts.tolist())
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, cuts: list[int]) -> None:
+        data = ids.tobytes()
+        self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(words, cuts, cuts[1:]))
+
+
+@lru_cache(1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, which remembers words from task to task."""
+    return WordTokenizer(vocabulary)
+
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """Ids of every document in its partition's order: ``part``, ``place`` and
@@ -74,10 +123,10 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFram
     ``ids``.  ``docs`` has ``id`` and ``text``."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, place, before = WordTokenizer(vocabulary), TaskContext.get().partitionId(), 0, 0
+        words, part, place, before = word_tokenizer(vocabulary), TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches, "text", 4 << 20):
-            ids = [words.encode(t) + end for t in byte_texts(batch["text"])]
+            ids = [x + end for some in small_batches([batch], "text", TEXT_TOGETHER) for x in words.encode_all(list(byte_texts(some["text"])))]
             tokens = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             upto = np.cumsum(tokens) + before
             yield pa.RecordBatch.from_arrays(

@@ -222,6 +222,17 @@ def test_word_tokens_equal_text_tokens():
         assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_symbols_make_no_new_words():
+    """A word is looked up once, whatever symbols follow it and in whichever task."""
+    vocabulary = packing.read_vocabulary()
+    words, text = packing.word_tokenizer(vocabulary), "tree café tree%%% café!! tree.*** café_ x×. tree's"
+    assert words is packing.word_tokenizer(vocabulary)
+    expected = Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == expected
+    assert {w.decode() for w in words.known} >= {"tree", "café", "%%%", "!!", ".***", "_"}
+    assert not {"tree%%%", "café!!", "tree.***", "café_"} & {w.decode() for w in words.known}
+
+
 # Made-up archive records.
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><p>One <b>two</b></p>"
         "<script>x()</script><a href='/next'>three</a><br>café 1 < 2</body></html>")
