@@ -29,29 +29,65 @@ SEQUENCE_TOKENS, END_ID = 2048, 1
 REMEMBERED = 1 << 19
 #: New words tokenised in one call.
 TOGETHER = 4096
-#: Bytes of text whose new words are tokenised together.
-TEXT_TOGETHER = 1 << 18
-
-
-_SYMBOL = rb"[!-&(-/:-@\[-`{-~]"  # ASCII, but no apostrophe
-#: Symbols that end a word of letters (ASCII or U+00C0 to U+00FF), and so are
-#: tokens of their own.
-_ENDING = re.compile(_SYMBOL + rb"(?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + _SYMBOL + rb"*(?=[ \t-\r]|$)")
+#: Bytes of text whose words are looked up together.
+TEXT_TOGETHER = 1 << 20
+
+
+def _flags(**kinds: bytes) -> bytes:
+    """For each byte, a sum of 1 (``space``), 2 (``letter``), 4 (``digit``), 8
+    (``symbol``) and 16 (``accented``), for the kinds that name it."""
+    bits = {"space": 1, "letter": 2, "digit": 4, "symbol": 8, "accented": 16}
+    return bytes(sum(bits[kind] for kind, members in kinds.items() if byte in members) for byte in range(256))
+
+
+_SPACES, _DIGITS = b" \t\n\v\f\r", b"0123456789"
+_LOWER, _UPPER = bytes(range(97, 123)), bytes(range(65, 91))
+_SYMBOLS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII, but no apostrophe, which begins "'s"
+#: Last bytes of U+00C0 to U+00FF that are letters; the first byte is 0xC3.
+_ACCENTED = bytes(set(range(0x80, 0xC0)) - {0x97, 0xB7})
+#: A word ends between two bytes if the flags of the first in ``_BEFORE`` and of
+#: the second in ``_AFTER`` have a bit in common.
+_BEFORE = _flags(space=_SPACES, letter=_LOWER + _UPPER, digit=_DIGITS, symbol=_SYMBOLS, accented=_ACCENTED)
+_AFTER = _flags(space=bytes(set(range(256)) - set(_SPACES)), letter=_DIGITS + _SYMBOLS, digit=_LOWER + _UPPER + _DIGITS + _SYMBOLS,
+                symbol=_LOWER + _UPPER + _DIGITS, accented=_DIGITS + _SYMBOLS)
+_BEFORE_SPACED = _flags(space=_SPACES)
 #: Lower-case words of Latin, Greek and Cyrillic letters alone.
 _LETTERS = re.compile("[a-zß-öø-ȳα-ωа-џ]+")
 #: What a token that ends a word ends with.
 _WORD_END = "</w>"
 
 
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space after it, and the
+    number of each text's first word.  Words end at white space and where ASCII
+    letters, digits and symbols meet."""
+    lower, before = [], []
+    for text in texts:
+        named = b"<|" in text  # names of special tokens are read as they stand
+        lower.append(text if named else text.lower())
+        before.append(text.translate(_BEFORE_SPACED if named else _BEFORE))
+    data = b" ".join([*lower, b""])  # a space, whose flag is 1, follows each text
+    first = np.frombuffer(b"\1".join([*before, b""]), np.uint8)
+    cuts = np.flatnonzero(first[:-1] & np.frombuffer(data.translate(_AFTER), np.uint8)[1:]) + 1
+    accented = np.flatnonzero(first[cuts - 1] == 16)
+    cuts = np.delete(cuts, accented[np.frombuffer(data, np.uint8)[cuts[accented] - 2] != 0xC3])
+    begins = np.concatenate(([0], cuts))
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+    offsets = np.append(begins, len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return words, np.searchsorted(begins, starts)
+
+
 class WordTokenizer:
     """Token ids of texts for a lower-case vocabulary of words: its tokens cross
     neither white space nor the border of letters and punctuation.
 
     Each word is tokenised once and remembered, as words recur; words that have
-    not recurred for long are forgotten.  New words are tokenised as one text,
-    and their ids told apart by position.  Words of letters alone need no search
-    for borders within them, and their ids are told apart by the last token of
-    each."""
+    not recurred for long are forgotten.  Arrow finds the distinct words of many
+    texts, so only these are looked up one by one.  New words are tokenised as
+    one text, and their ids told apart by position.  Words of letters alone need
+    no search for borders within them, and their ids are told apart by the last
+    token of each."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -69,32 +105,38 @@ class WordTokenizer:
         return self.encode_all([text])[0]
 
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text; their new words are tokenised together."""
-        known, earlier, split, new = self.known, self.earlier, [], set()
-        for text in texts:
-            if b"<|" not in text:  # names of special tokens are read as they stand
-                text = _ENDING.sub(rb" \g<0>", text.lower())
-            words = text.split()
-            found = list(map(known.get, words))
-            if None in found:
-                new.update([w for w, ids in zip(words, found) if ids is None])
-            split.append((words, found))
+        """The ids of each text; their words are looked up together."""
+        if not texts:
+            return []
+        words, firsts = split_words(texts)
+        distinct = words.dictionary_encode()
+        ids = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()).take(distinct.indices)
+        _, ends, data = ids.buffers()
+        at = np.frombuffer(ends, np.int32)[[*firsts.tolist(), len(words)]].tolist()
+        data = memoryview(data) if data else b""
+        return [bytes(data[a:b]) for a, b in zip(at, at[1:])]
+
+    def _ids_of(self, words: list[bytes]) -> pa.Array:
+        words, known, earlier = list(map(bytes.strip, words)), self.known, self.earlier
+        found = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = {words[i] for i in missing}
         known.update([(w, earlier[w]) for w in new if w in earlier])
         new = [w for w in new if w not in known]
         for at in range(0, len(new), TOGETHER):
             self._learn(new[at:at + TOGETHER])
-        ids = [b"".join([known[w] if x is None else x for w, x in zip(words, found)] if None in found else found)
-               for words, found in split]
+        for i in missing:
+            found[i] = known[words[i]]
         if len(known) > REMEMBERED:
             self.known, self.earlier = {}, known
-        return ids
+        return pa.array(found, pa.binary())
 
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
         forms = self.normal.normalize_str(" ".join(texts)).split(" ")
         plain = [(w, form) for w, form in zip(words, forms) if _LETTERS.fullmatch(form)]
         if plain:
-            found = self.letters.encode(" ".join([form for _, form in plain]), add_special_tokens=False)
+            found, = self.letters.encode_batch_fast([" ".join([form for _, form in plain])], add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) == len(plain):

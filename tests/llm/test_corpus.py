@@ -233,6 +233,17 @@ def test_symbols_make_no_new_words():
     assert not {"tree%%%", "café!!", "tree.***", "café_"} & {w.decode() for w in words.known}
 
 
+def test_joined_words_are_looked_up_apart():
+    """Symbols and digits on any side of a word make no new word of it."""
+    vocabulary = packing.read_vocabulary()
+    tokenizer, words = Tokenizer.from_str(vocabulary), packing.WordTokenizer(vocabulary)
+    texts = ["(tree) tree/tree", "", " tree2024tree café7 ÷7", "don't <|endoftext|>tree", "tree=\u0338 \u0301.tree"]
+    for text, ids in zip(texts, words.encode_all([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert {w.decode() for w in words.known} - {""} == {
+        "tree", "(", ")", "/", *"2047", "café", "÷7", "don't", "<|endoftext|>tree", "=\u0338", "\u0301."}
+
+
 # Made-up archive records.
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><p>One <b>two</b></p>"
         "<script>x()</script><a href='/next'>three</a><br>café 1 < 2</body></html>")
